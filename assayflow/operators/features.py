@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assayflow.functions.dates import parse_signup_date
 from assayflow.operators.picks import MOST_FREQUENT, picks
@@ -36,6 +37,18 @@ FEATURE_DDL = (
     "compound_name STRING, compound_structure STRING"
 )
 
+FEATURE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("signup_date", T.TimestampNTZType()),
+    T.StructField("experiment_count", T.LongType()),
+    T.StructField("avg_experiment_run_time", T.DoubleType()),
+    T.StructField("compound_id", T.LongType()),
+    T.StructField("compound_name", T.StringType()),
+    T.StructField("compound_structure", T.StringType()),
+])
+
 USER_COLUMNS = ["user_id", "name", "email", "signup_date", "experiment_count",
                 "avg_experiment_run_time"]
 COMPOUND_COLUMNS = ["compound_id", "compound_name", "compound_structure"]
