@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LIST_SEPARATOR = ";"
@@ -63,3 +63,17 @@ def token_as_id(raw_token: Column) -> Column:
     """A raw token's compound id, or null when it is not a valid token."""
     t = F.trim(raw_token)
     return F.when(is_valid_token(t), t.try_cast("bigint"))
+
+
+def explode_valid_ids(df: DataFrame, keep: list[str], ids: str = "experiment_compound_ids",
+                      sep: str = LIST_SEPARATOR, name: str = "compound_id") -> DataFrame:
+    """One row per valid token of each row: ``keep`` columns plus ``name`` (BIGINT).
+
+    Written as explode, then filter and cast, so the whole step stays inside one
+    whole-stage-generated pipeline together with the scan and the partial aggregate
+    that usually follows.
+    """
+    tok = F.trim(F.col("_tok"))
+    return (df.select(*keep, F.explode(split_list(ids, sep)).alias("_tok"))
+            .select(*keep, F.when(tok.rlike(ALL_DIGITS), tok.try_cast("bigint")).alias(name))
+            .where(F.col(name).isNotNull()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayflow.functions.dates import parse_signup_date, utc_date, utc_month
-from assayflow.functions.tokens import distinct_compound_ids, valid_compound_ids
+from assayflow.functions.tokens import distinct_compound_ids, explode_valid_ids
 
 
 def monthly_activity(current: DataFrame) -> DataFrame:
@@ -74,8 +74,7 @@ def run_time_median_per_compound(current: DataFrame) -> DataFrame:
 
 def compound_usage_totals(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
     """Per used compound: token occurrences, distinct experiments, distinct researchers."""
-    uses = experiments.select("experiment_id", "user_id",
-                              F.explode(valid_compound_ids("experiment_compound_ids")).alias("compound_id"))
+    uses = explode_valid_ids(experiments, ["experiment_id", "user_id"])
     totals = uses.groupBy("compound_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("experiment_id").alias("experiments"),
@@ -88,8 +87,7 @@ def compound_usage_totals(experiments: DataFrame, compounds: DataFrame) -> DataF
 
 def researchers_per_compound(experiments: DataFrame) -> DataFrame:
     """``compound_id, researchers``: distinct non-null users with a valid token of it."""
-    return (experiments.where(F.col("user_id").isNotNull())
-            .select("user_id", F.explode(valid_compound_ids("experiment_compound_ids")).alias("compound_id"))
+    return (explode_valid_ids(experiments.where(F.col("user_id").isNotNull()), ["user_id"])
             .distinct()
             .groupBy("compound_id").agg(F.count(F.lit(1)).alias("researchers")))
 

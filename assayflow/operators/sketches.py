@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.tokens import valid_compound_ids
+from assayflow.functions.tokens import explode_valid_ids
 
 # Relative standard deviations chosen so the stated error bounds sit several standard
 # deviations away: 5% at rsd 1%, 2% at rsd 0.5%.
@@ -24,8 +24,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _user_uses(experiments: DataFrame) -> DataFrame:
-    return (experiments.where(F.col("user_id").isNotNull())
-            .select("user_id", F.explode(valid_compound_ids("experiment_compound_ids")).alias("compound_id")))
+    return explode_valid_ids(experiments.where(F.col("user_id").isNotNull()), ["user_id"])
 
 
 def approx_researchers_per_compound(experiments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -51,7 +50,7 @@ def heavy_hitter_compounds(experiments: DataFrame, share: float = 0.001) -> Data
 
     The total is a scalar subquery over the same counts, evaluated once.
     """
-    counts = (experiments.select(F.explode(valid_compound_ids("experiment_compound_ids")).alias("compound_id"))
+    counts = (explode_valid_ids(experiments, [])
               .groupBy("compound_id").agg(F.count(F.lit(1)).alias("occurrences_estimate")))
     total = counts.select(F.sum("occurrences_estimate")).scalar()
     return counts.where(F.col("occurrences_estimate") >= F.lit(share) * total)

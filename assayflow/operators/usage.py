@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.tokens import valid_compound_ids
+from assayflow.functions.tokens import explode_valid_ids
 
 
 def experiment_stats(experiments: DataFrame, user: str = "user_id",
@@ -40,9 +40,7 @@ def mean_run_times(experiments: DataFrame, user: str = "user_id") -> DataFrame:
 def compound_uses(experiments: DataFrame, user: str = "user_id",
                   ids: str = "experiment_compound_ids", keep: tuple = ()) -> DataFrame:
     """One row per valid token of every row with a user: ``user_id, compound_id`` (+ keep)."""
-    return (experiments
-            .where(F.col(user).isNotNull())
-            .select(user, *keep, F.explode(valid_compound_ids(ids)).alias("compound_id")))
+    return explode_valid_ids(experiments.where(F.col(user).isNotNull()), [user, *keep], ids)
 
 
 def user_compound_counts(experiments: DataFrame, user: str = "user_id",
