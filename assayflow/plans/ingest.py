@@ -49,6 +49,12 @@ def clean_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.header_names(_lines(spark, data_dir))
 
 
+def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload file: lines, good records, rejects by reason, blank lines and where the
+    header sits, so senders of bad files can be followed up."""
+    return uploads.file_report(uploads.classify(_lines(spark, data_dir)))
+
+
 def new_namespace(spark: SparkSession, label: str) -> str:
     """A fresh namespace whose tables live under the session's checkpoint root."""
     name = f"assayflow_{label}_{uuid.uuid4().hex[:10]}"

@@ -182,3 +182,19 @@ def ingest_summary(classified: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == STATUS_RECORD).alias("records"),
                  F.count_if(F.col("status") == STATUS_REJECTED).alias("rejected"),
                  F.count_if(F.col("status").isin(STATUS_BLANK, STATUS_HEADER)).alias("skipped")))
+
+
+def file_report(classified: DataFrame) -> DataFrame:
+    """Per upload file: kind, line counts by outcome, rejects by reason and its header.
+
+    One aggregate per upload_id over the classified lines (partial aggregation keeps a
+    very large file from meeting on one task row by row).
+    """
+    reasons = [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REASONS]
+    return (classified.groupBy("upload_id", "file_name", "kind")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("status") == STATUS_RECORD).alias("records"),
+                 F.count_if(F.col("status") == STATUS_REJECTED).alias("rejected"),
+                 F.count_if(F.col("status") == STATUS_BLANK).alias("blank_lines"),
+                 *reasons,
+                 F.max(F.when(F.col("status") == STATUS_HEADER, F.col("line_no"))).alias("header_line_no")))

@@ -72,3 +72,18 @@ def test_kind_filter_matches_full_parse(spark, data_root):
     full = uploads.parsed_records(uploads.classify(df), "users")
     only = uploads.parsed_records(uploads.classify(df, ["users"]), "users")
     assert Counter(map(tuple, full.collect())) == Counter(map(tuple, only.collect()))
+
+
+def test_file_report_adds_up(spark, data_root):
+    df = read_table(spark, f"{data_root}/odd", "upload_lines")
+    records, quarantine, headers, status = oracle.parse([tuple(r) for r in df.collect()])
+    report = {r["upload_id"]: r for r in uploads.file_report(uploads.classify(df)).collect()}
+    per_file = {}
+    for (upload_id, _), (_, st) in status.items():
+        per_file.setdefault(upload_id, Counter())[st] += 1
+    assert set(report) == set(per_file)
+    for upload_id, c in per_file.items():
+        r = report[upload_id]
+        assert (r["lines"], r["records"], r["rejected"], r["blank_lines"]) == (
+            sum(c.values()), c["record"], c["rejected"], c["blank"])
+        assert sum(r[x] for x in uploads.REASONS) == r["rejected"]
