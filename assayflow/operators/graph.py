@@ -7,12 +7,27 @@ executor only costs the current iteration.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.session import cut_lineage
 
 
+SCORE_ROW_BYTES = 32  # an id and a double plus row overhead, as held in a broadcast
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (0 or less disables broadcasting)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        return int(value)
+    except ValueError:
+        units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+        v = value.strip().lower().rstrip("b")
+        return int(float(v[:-1]) * units[v[-1]]) if v and v[-1] in units else 10 << 20
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Directed (u, v) pairs for an undirected edge list (a, b)."""
     return (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
@@ -68,42 +83,51 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+                      tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
     """``node, score``: stationary distribution of the damped weighted random walk.
 
     With probability ``damping`` the walk moves to a neighbour chosen in proportion to
     edge weight (``edges``: undirected ``a, b, w``), otherwise it jumps to a uniformly
     chosen node; a node without edges always jumps.  Power iteration until the L1
-    change is below ``tol``.  The edge list is partitioned by source once, so each
-    iteration shuffles only the score vector and the contributions.
+    change is below ``tol``.  The transition list is partitioned by source once, so each
+    iteration shuffles only the score vector and the contributions; every iteration is
+    one checkpointed score table plus one small aggregate (L1 change and the mass
+    sitting on nodes without edges).
     """
     spark = nodes.sparkSession
-    node_ids = cut_lineage(nodes.select("node").distinct())
-    n = node_ids.count()
-    if n == 0:
-        return node_ids.withColumn("score", F.lit(0.0))
     d = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
          .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")))
     out_w = d.groupBy("src").agg(F.sum("w").alias("_wsum"))
     parts = max(spark.sparkContext.defaultParallelism, 1)
     links = cut_lineage(d.join(out_w, "src")
                         .select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p"))
-                        .repartition(parts, "src"))
-    has_out = cut_lineage(out_w.select(F.col("src").alias("node")))
-    scores = cut_lineage(node_ids.select("node", F.lit(1.0 / n).alias("score")))
+                        .repartition(parts, "src")).persist(StorageLevel.MEMORY_AND_DISK)
+    flags = out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out_edge"))
+    info = cut_lineage(nodes.select("node").distinct().join(flags, "node", "left")
+                       .select("node", F.col("_has_out_edge").isNull().alias("dangling")))
+    n = info.count()
+    if n == 0:
+        return info.select("node", F.lit(0.0).alias("score"))
+    scores = info.select("node", "dangling", F.lit(1.0 / n).alias("score"))
+    dangling_mass = info.where("dangling").count() / n
+    # The score vector has exactly n rows of (id, double); broadcast it when that proven
+    # size fits the session's broadcast threshold, otherwise shuffle-join it.
+    small = n * SCORE_ROW_BYTES <= broadcast_limit(spark)
     for _ in range(max_iter):
-        dangling = (scores.join(has_out, "node", "left_anti")
-                    .select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar())
-        flow = (links.join(scores.withColumnRenamed("node", "src"), "src")
+        vector = scores.select(F.col("node").alias("src"), "score")
+        flow = (links.join(F.broadcast(vector) if small else vector, "src")
                 .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        base = (F.lit(1.0 - damping) + F.lit(damping) * dangling) / F.lit(float(n))
-        new = cut_lineage(
-            node_ids.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", (base + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")))
-        change = (new.join(scores.withColumnRenamed("score", "_old"), "node")
-                  .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
-        scores = new
-        if change is not None and change < tol:
+        base = (1.0 - damping + damping * dangling_mass) / n
+        scores = cut_lineage(
+            scores.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+            .select("node", "dangling", F.col("score").alias("_prev"),
+                    (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")))
+        stats = scores.agg(F.sum(F.abs(F.col("score") - F.col("_prev"))).alias("change"),
+                           F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("mass")).first()
+        scores = scores.drop("_prev")
+        dangling_mass = stats["mass"] or 0.0
+        if stats["change"] < tol:
             break
-    total = scores.select(F.sum("score")).scalar()
-    return scores.select("node", (F.col("score") / total).alias("score"))
+    total = scores.agg(F.sum("score")).first()[0]
+    links.unpersist()
+    return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
