@@ -121,9 +121,10 @@ def features_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF_CUTOF
 
 def users_without_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LabTables(spark, data_dir)
-    return (t.researchers.select("user_id").distinct()
-            .join(t.experiments.select("user_id").where(F.col("user_id").isNotNull()),
-                  "user_id", "left_anti"))
+    # Distinct experiment users first: partial aggregation collapses a hot researcher's
+    # rows inside each map task before anything is shuffled.
+    active = t.experiments.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return t.researchers.select("user_id").distinct().join(active, "user_id", "left_anti")
 
 
 def unpicked_compounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ a stop - whether or not its write happened - gives the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayflow.operators.versions import BODY, deciding_changes
-from assayflow.session import cut_lineage
 from assayflow.streaming.storage import write_partitions
 
 BUCKET = "bucket"
@@ -42,7 +42,8 @@ def write_initial_target(current: DataFrame, path: str, buckets: int = DEFAULT_B
 def merge_changes(spark: SparkSession, changes: DataFrame, path: str,
                   buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of changes into the target, rewriting only touched buckets."""
-    decided = cut_lineage(deciding_changes(changes).withColumn(BUCKET, bucket_of("experiment_id", buckets)))
+    decided = (deciding_changes(changes).withColumn(BUCKET, bucket_of("experiment_id", buckets))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     touched = decided.select(BUCKET).distinct()
     stored = (spark.read.schema(TARGET_SCHEMA).parquet(path)
               .join(touched, BUCKET, "left_semi"))
@@ -58,7 +59,10 @@ def merge_changes(spark: SparkSession, changes: DataFrame, path: str,
         F.when(wins, F.col("_c.change_id")).otherwise(F.col("v_change_id")).alias("v_change_id"),
         F.when(wins, F.col("_c.op") == F.lit("delete")).otherwise(F.col("deleted")).alias("deleted"),
         bucket_of("experiment_id", buckets).alias(BUCKET))
-    write_partitions(cut_lineage(merged), path, BUCKET)
+    # Dynamic partition overwrite stages the new bucket files and swaps them in at job
+    # commit, after every task has read the old ones, so the merge may read the target.
+    write_partitions(merged, path, BUCKET)
+    decided.unpersist()
 
 
 def start_change_apply(changes: DataFrame, path: str, checkpoint: str,
