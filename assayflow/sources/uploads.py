@@ -92,14 +92,20 @@ def classify(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
                        file_kind(F.col("file_name")).alias("kind"))
     if kinds is not None:
         src = src.where(F.col("kind").isin(kinds))
-    text = _text(F.col("line"))
     hdr = headers(src)
     names = F.transform(F.split("header_text", "\t", -1),
                         lambda n: F.lower(F.translate(n, ", \t", "")))
     hdr = hdr.select("upload_id", "header_line_no", names.alias("hnames"))
-    joined = src.join(hdr, "upload_id", "left")
+    # Commas are not separators, so deleting them from the whole line before splitting on
+    # tab gives the same fields as cleaning each field; the split is computed once here.
+    text = _text(F.col("line"))
+    lines_split = src.select(
+        "upload_id", "file_name", "line_no", "line", "kind",
+        _is_blank(text).alias("_blank"),
+        F.split(F.translate(text, ",", ""), "\t", -1).alias("_fields"))
+    joined = lines_split.join(hdr, "upload_id", "left")
 
-    fields = F.transform(F.split(text, "\t", -1), _clean_field)
+    fields = F.col("_fields")
     known_kind = F.col("kind").isin(list(KIND_COLUMNS))
     header_ok = F.array_sort(F.col("hnames")) == _expected_sorted(F.col("kind"))
     count_ok = F.size(fields) == F.size("hnames")
@@ -123,7 +129,7 @@ def classify(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     number_ok = ((F.col("kind") != "user_experiments") | run_null
                  | (run_time.rlike(r"^-?[0-9]+$") & run_time.try_cast("bigint").isNotNull()))
 
-    blank = _is_blank(text)
+    blank = F.col("_blank")
     is_header = F.col("line_no") == F.col("header_line_no")
     reason = (F.when(~known_kind, F.lit("bad_kind"))
               .when(~header_ok, F.lit("bad_header"))
