@@ -105,3 +105,28 @@ def top_compounds_overall(experiments: DataFrame, compounds: DataFrame, k: int =
     return (top.join(names, "compound_id", "left")
             .select(F.row_number().over(ranked).cast("int").alias("rank"),
                     "compound_id", "researchers", "compound_name"))
+
+
+def quarterly_retention(current: DataFrame) -> DataFrame:
+    """Per UTC calendar quarter of start: active researchers, how many were new, how many
+    were active again the next quarter (retained) and how many were not (churned).
+
+    The last quarter in the data has no next quarter yet, so its retained and churned
+    counts are null.  Rows are first reduced to distinct (researcher, quarter) pairs.
+    """
+    quarter = F.trunc(utc_date(F.col("started_at")), "quarter")
+    active = current.where(F.col("user_id").isNotNull()).select("user_id", quarter.alias("quarter")).distinct()
+    first = active.groupBy("user_id").agg(F.min("quarter").alias("_first"))
+    following = active.select("user_id", F.add_months("quarter", -3).alias("quarter"),
+                              F.lit(True).alias("_next"))
+    last = active.select(F.max("quarter")).scalar()
+    open_quarter = F.col("quarter") == last
+    return (active.join(following, ["user_id", "quarter"], "left").join(first, "user_id")
+            .groupBy("quarter")
+            .agg(F.count(F.lit(1)).alias("active"),
+                 F.count_if(F.col("_first") == F.col("quarter")).alias("new"),
+                 F.count_if(F.col("_next").isNotNull()).alias("_retained"),
+                 F.count_if(F.col("_next").isNull()).alias("_churned"))
+            .select("quarter", "active", "new",
+                    F.when(~open_quarter, F.col("_retained")).alias("retained"),
+                    F.when(~open_quarter, F.col("_churned")).alias("churned")))

@@ -146,3 +146,8 @@ def apply_experiment_changes(spark: SparkSession, data_dir: str, target: str | N
     path = target or scratch_path(spark, "merged-experiments")
     merged_experiments(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def quarterly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, new, retained and churned researchers per quarter of experiment start."""
+    return activity.quarterly_retention(_current(LabTables(spark, data_dir)))
