@@ -3,8 +3,7 @@
 * distinct researchers per compound: HyperLogLog++ (``approx_count_distinct``);
 * run-time quantiles per researcher: Greenwald-Khanna summaries (``percentile_approx``);
 * distinct (researcher, compound) pairs: one HyperLogLog++ sketch over the pair;
-* heavy-hitter compounds: exact counts through partial aggregation, whose per-task
-  state is one counter per distinct compound and which Spark spills when it must.
+* heavy-hitter compounds: a frequent-items sketch (``approx_top_k``) of fixed size.
 All four merge per-task partial states, so a hot key never meets its rows on one task.
 """
 
@@ -45,12 +44,25 @@ def approx_pair_count(experiments: DataFrame, rsd: float = PAIR_RSD) -> DataFram
         F.approx_count_distinct(F.struct("user_id", "compound_id"), rsd).cast("double").alias("pairs_estimate"))
 
 
+# Frequent-items sketch: its count error is at most 3.5 / map size of all items, so a map
+# of 2**16 counters keeps it near 0.005% of the total, far inside the error budget.
+HEAVY_HITTER_MAP = 1 << 16
+
+
 def heavy_hitter_compounds(experiments: DataFrame, share: float = 0.001) -> DataFrame:
-    """Compounds with at least ``share`` of all valid token uses, with their counts.
+    """Compounds with at least ``share`` of all valid token uses, with estimated counts.
 
-    The total is a scalar subquery over the same counts, evaluated once.
+    One pass: a mergeable frequent-items sketch of fixed size per task plus the token
+    total.  With a count error ``e`` well below ``share / 4`` of the total, reporting the
+    items whose estimate reaches ``0.75 * share`` keeps every item at or above ``share``
+    and drops every item below ``share / 2``.
     """
-    counts = (explode_valid_ids(experiments, [])
-              .groupBy("compound_id").agg(F.count(F.lit(1)).alias("occurrences_estimate")))
-    total = counts.select(F.sum("occurrences_estimate")).scalar()
-    return counts.where(F.col("occurrences_estimate") >= F.lit(share) * total)
+    uses = explode_valid_ids(experiments, [])
+    k = int(2 / share)  # more than the number of items that can reach 0.75 * share
+    top = F.call_function("approx_top_k", F.col("compound_id"), F.lit(k), F.lit(HEAVY_HITTER_MAP))
+    summary = uses.agg(top.alias("_top"),
+                       F.count(F.lit(1)).alias("_total"))
+    return (summary.select(F.explode("_top").alias("_i"), "_total")
+            .where(F.col("_i.count") >= F.lit(0.75 * share) * F.col("_total"))
+            .select(F.col("_i.item").cast("bigint").alias("compound_id"),
+                    F.col("_i.count").cast("bigint").alias("occurrences_estimate")))
