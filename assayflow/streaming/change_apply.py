@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayflow.operators.versions import BODY, deciding_changes
-from assayflow.streaming.storage import write_partitions
+from assayflow.streaming.storage import query_partitions, write_partitions
 
 BUCKET = "bucket"
 TARGET_SCHEMA = ("experiment_id BIGINT, user_id BIGINT, experiment_compound_ids STRING, "
@@ -66,11 +66,14 @@ def merge_changes(spark: SparkSession, changes: DataFrame, path: str,
 
 
 def start_change_apply(changes: DataFrame, path: str, checkpoint: str,
-                       buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
-    spark = changes.sparkSession
-    return (changes.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: merge_changes(spark, df, path, buckets))
-            .trigger(**(trigger or {"availableNow": True})).start())
+                       buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None,
+                       partitions: int | None = None) -> StreamingQuery:
+    """Start the query; ``partitions`` sets the shuffle partitions of its micro-batch
+    merges (default: the cluster's parallelism)."""
+    writer = (changes.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: merge_changes(df.sparkSession, df, path, buckets)))
+    with query_partitions(changes.sparkSession, partitions):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_experiments(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayflow.functions.dates import utc_date
+from assayflow.streaming.storage import query_partitions
 
 LATE_AFTER_DAYS = 7
 ON_TIME_SCHEMA = "day DATE, experiment_id BIGINT, ingested_at TIMESTAMP"
@@ -38,7 +39,9 @@ def _with_day(records: DataFrame) -> DataFrame:
 
 
 def start_daily_activity(records: DataFrame, sink: str, checkpoint: str,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
+                         trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
+    """Start the on-time and late queries; ``partitions`` sets their state partitions on
+    first start (default: the cluster's parallelism)."""
     rows = _with_day(records)
     trig = trigger or {"availableNow": True}
     on_time = (rows.where(F.col("ingested_at") < F.col("closes_at"))
@@ -52,11 +55,12 @@ def start_daily_activity(records: DataFrame, sink: str, checkpoint: str,
             .select("day", "experiment_id", "user_id", "experiment_compound_ids", "experiment_run_time",
                     "started_at", "ingested_at"))
     queries = []
-    for name, df in (("on_time", on_time), ("late", late)):
-        queries.append(df.writeStream.format("parquet").outputMode("append")
-                       .option("path", f"{sink}/{name}")
-                       .option("checkpointLocation", f"{checkpoint}/{name}")
-                       .trigger(**trig).start())
+    with query_partitions(records.sparkSession, partitions):
+        for name, df in (("on_time", on_time), ("late", late)):
+            queries.append(df.writeStream.format("parquet").outputMode("append")
+                           .option("path", f"{sink}/{name}")
+                           .option("checkpointLocation", f"{checkpoint}/{name}")
+                           .trigger(**trig).start())
     return queries
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from assayflow.streaming.storage import latest_version, write_partitions
+from assayflow.streaming.storage import latest_version, query_partitions, write_partitions
 
 VERSION_FIELDS = ["ingested_at", "user_id", "experiment_compound_ids", "experiment_run_time", "started_at"]
 STATE_SCHEMA = ("ingested_at TIMESTAMP, user_id BIGINT, experiment_compound_ids STRING, "
@@ -93,14 +93,16 @@ def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, stats_pat
 
 
 def start_user_stats(records: DataFrame, stats_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start the query; ``trigger`` is passed to ``writeStream.trigger`` (default:
-    process what is available now, then stop)."""
+    process what is available now, then stop); ``partitions`` sets the state partitions
+    on first start (default: the cluster's parallelism)."""
     spark = records.sparkSession
     deltas = experiment_deltas(records)
     writer = (deltas.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: fold_deltas(spark, df, batch_id, stats_path)))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+              .foreachBatch(lambda df, batch_id: fold_deltas(df.sparkSession, df, batch_id, stats_path)))
+    with query_partitions(spark, partitions):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_user_stats(spark: SparkSession, stats_path: str) -> DataFrame:
