@@ -151,3 +151,8 @@ def apply_experiment_changes(spark: SparkSession, data_dir: str, target: str | N
 def quarterly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active, new, retained and churned researchers per quarter of experiment start."""
     return activity.quarterly_retention(_current(LabTables(spark, data_dir)))
+
+
+def compound_co_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of compounds used together, counted per calendar month of experiment start."""
+    return cousage.co_usage_pairs_by_month(_current(LabTables(spark, data_dir)))
