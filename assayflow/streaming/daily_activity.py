@@ -1,18 +1,19 @@
 """Experiments per UTC start day from a record stream, with a seven-day lateness limit.
 
 A record is on time when it arrives before its start day closed plus seven days
-(00:00 UTC of day + 8).  Two checkpointed streams write de-duplicated rows to file sinks
-(exactly once):
+(00:00 UTC of day + 8).  Three checkpointed streams write to file sinks (exactly once):
 
 * on time: keyed by (day, experiment_id) under a watermark on the start day with an
   eight-day delay, so the state for a day is dropped once records from eight days
   later have been seen; records arrive after they start, so any record of that day
   still to come is late;
+* closed days: the same de-duplicated rows counted per day in append mode, so each day
+  is emitted exactly once, when records from eight days later show its limit passed;
 * late: exact repeats share their arrival time, so they are removed under a short
   watermark on ``ingested_at``.
 
-The daily table is read from both sinks; ``closed_only`` keeps the days whose lateness
-limit has passed by the latest arrival seen, i.e. the days that are final.
+``read_daily_activity`` gives every day seen so far (days still open come from the
+de-duplicated rows); with ``closed_only`` it gives the emitted days.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from assayflow.streaming.storage import query_partitions
 
 LATE_AFTER_DAYS = 7
 ON_TIME_SCHEMA = "day DATE, experiment_id BIGINT, ingested_at TIMESTAMP"
+CLOSED_SCHEMA = "day DATE, experiments BIGINT"
 LATE_SCHEMA = ("day DATE, experiment_id BIGINT, user_id BIGINT, experiment_compound_ids STRING, "
                "experiment_run_time BIGINT, started_at TIMESTAMP, ingested_at TIMESTAMP")
 
@@ -40,14 +42,16 @@ def _with_day(records: DataFrame) -> DataFrame:
 
 def start_daily_activity(records: DataFrame, sink: str, checkpoint: str,
                          trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
-    """Start the on-time and late queries; ``partitions`` sets their state partitions on
-    first start (default: the cluster's parallelism)."""
+    """Start the on-time, closed-day and late queries; ``partitions`` sets their state
+    partitions on first start (default: the cluster's parallelism)."""
     rows = _with_day(records)
     trig = trigger or {"availableNow": True}
-    on_time = (rows.where(F.col("ingested_at") < F.col("closes_at"))
-               .withWatermark("day_start", f"{LATE_AFTER_DAYS + 1} days")
-               .dropDuplicates(["day_start", "experiment_id"])
-               .select("day", "experiment_id", "ingested_at"))
+    on_time_rows = (rows.where(F.col("ingested_at") < F.col("closes_at"))
+                    .withWatermark("day_start", f"{LATE_AFTER_DAYS + 1} days")
+                    .dropDuplicates(["day_start", "experiment_id"]))
+    on_time = on_time_rows.select("day", "experiment_id", "ingested_at")
+    closed = (on_time_rows.groupBy("day_start").agg(F.count(F.lit(1)).alias("experiments"))
+              .select(utc_date(F.col("day_start")).alias("day"), "experiments"))
     late = (rows.where(F.col("ingested_at") >= F.col("closes_at"))
             .withWatermark("ingested_at", "1 hour")
             .dropDuplicates(["experiment_id", "user_id", "experiment_compound_ids", "experiment_run_time",
@@ -56,7 +60,7 @@ def start_daily_activity(records: DataFrame, sink: str, checkpoint: str,
                     "started_at", "ingested_at"))
     queries = []
     with query_partitions(records.sparkSession, partitions):
-        for name, df in (("on_time", on_time), ("late", late)):
+        for name, df in (("on_time", on_time), ("closed", closed), ("late", late)):
             queries.append(df.writeStream.format("parquet").outputMode("append")
                            .option("path", f"{sink}/{name}")
                            .option("checkpointLocation", f"{checkpoint}/{name}")
@@ -73,8 +77,7 @@ def read_daily_activity(spark: SparkSession, sink: str, closed_only: bool = Fals
            .select("day", F.coalesce("experiments", F.lit(0)).alias("experiments"),
                    F.coalesce("late_rows", F.lit(0)).alias("late_rows")))
     if closed_only:
-        seen = on_time.select("ingested_at").unionByName(late.select("ingested_at")) \
-            .select(F.max("ingested_at")).scalar()
-        closes = F.timestamp_seconds((F.unix_date("day").cast("bigint") + LATE_AFTER_DAYS + 1) * 86400)
-        out = out.where(closes <= seen)
+        emitted = spark.read.schema(CLOSED_SCHEMA).parquet(f"{sink}/closed")
+        out = (emitted.join(b, "day", "left")
+               .select("day", "experiments", F.coalesce("late_rows", F.lit(0)).alias("late_rows")))
     return out

@@ -84,5 +84,8 @@ def test_daily_activity_counts_late_rows(spark, tmp_path):
     got = {(r["day"].isoformat(), r["experiments"], r["late_rows"])
            for r in daily_activity.read_daily_activity(spark, sink).collect()}
     assert got == {("2024-01-01", 2, 0), ("2024-01-02", 0, 1), ("2024-01-03", 0, 1), ("2024-01-21", 1, 0)}
-    closed = {r["day"].isoformat() for r in daily_activity.read_daily_activity(spark, sink, True).collect()}
-    assert closed == {"2024-01-01", "2024-01-02", "2024-01-03"}
+    # Only 2024-01-01 has on-time records and saw records from eight days later, so it is
+    # the one day emitted as closed; 2024-01-21 is still open.
+    closed = {(r["day"].isoformat(), r["experiments"], r["late_rows"])
+              for r in daily_activity.read_daily_activity(spark, sink, True).collect()}
+    assert closed == {("2024-01-01", 2, 0)}
