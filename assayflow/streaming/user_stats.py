@@ -8,8 +8,8 @@ researcher.  Two stages:
    version in the state store (checkpointed, partitioned by key) and emits signed
    deltas: minus the old version's contribution, plus the new one's.
 2. ``foreachBatch`` folds the deltas into the per-researcher table (one row per
-   researcher, so small next to the records) and writes it as a new ``batch_id``
-   partition; replaying a batch rewrites the same partition.
+   researcher, so small next to the records) and writes it as the snapshot of that
+   batch into a small ring of slots; replaying a batch rewrites the same slot.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from assayflow.streaming.storage import latest_version, query_partitions, write_partitions
+from assayflow.streaming.storage import latest_version, query_partitions, write_version
 
 VERSION_FIELDS = ["ingested_at", "user_id", "experiment_compound_ids", "experiment_run_time", "started_at"]
 STATE_SCHEMA = ("ingested_at TIMESTAMP, user_id BIGINT, experiment_compound_ids STRING, "
@@ -87,9 +87,10 @@ def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, stats_pat
                    (F.coalesce("experiment_count", z) + F.coalesce("dc", z)).alias("experiment_count"),
                    (F.coalesce("run_time_sum", z) + F.coalesce("ds", z)).alias("run_time_sum"),
                    (F.coalesce("run_time_n", z) + F.coalesce("dn", z)).alias("run_time_n"))
-           .where(F.col("experiment_count") > 0)
-           .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    write_partitions(new, stats_path, "batch_id")
+           .where(F.col("experiment_count") > 0))
+    # A marker row (no researcher) keeps even an empty snapshot visible in its slot.
+    marker = spark.createDataFrame([(None, 0, 0, 0)], STATS_SCHEMA)
+    write_version(new.unionByName(marker), stats_path, batch_id)
 
 
 def start_user_stats(records: DataFrame, stats_path: str, checkpoint: str,
@@ -110,6 +111,6 @@ def read_user_stats(spark: SparkSession, stats_path: str) -> DataFrame:
     latest = latest_version(spark, stats_path, STATS_SCHEMA)
     if latest is None:
         latest = spark.createDataFrame([], STATS_SCHEMA)
-    return latest.select("user_id", "experiment_count",
+    return latest.where(F.col("user_id").isNotNull()).select("user_id", "experiment_count",
                          F.when(F.col("run_time_n") > 0, F.col("run_time_sum") / F.col("run_time_n"))
                          .alias("avg_experiment_run_time"))

@@ -89,3 +89,12 @@ def test_daily_activity_counts_late_rows(spark, tmp_path):
     closed = {(r["day"].isoformat(), r["experiments"], r["late_rows"])
               for r in daily_activity.read_daily_activity(spark, sink, True).collect()}
     assert closed == {("2024-01-01", 2, 0)}
+
+
+def test_user_stats_can_become_empty(spark, tmp_path):
+    first = [(1, 10, "1", 10, ts(0), ts(0, 1))]
+    second = [(1, None, "1", 10, ts(0), ts(1))]   # correction removes the researcher
+    stream = _stream_files(spark, str(tmp_path / "in"), [first, second], EXPERIMENTS)
+    out, ckpt = str(tmp_path / "stats"), str(tmp_path / "ckpt")
+    user_stats.start_user_stats(stream, out, ckpt).awaitTermination()
+    assert _rows(user_stats.read_user_stats(spark, out)) == []
