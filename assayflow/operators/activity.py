@@ -130,3 +130,20 @@ def quarterly_retention(current: DataFrame) -> DataFrame:
             .select("quarter", "active", "new",
                     F.when(~open_quarter, F.col("_retained")).alias("retained"),
                     F.when(~open_quarter, F.col("_churned")).alias("churned")))
+
+
+def compound_adoption(current: DataFrame) -> DataFrame:
+    """``compound_id, month, adopters, total_adopters``: researchers whose first use of a
+    compound falls in each UTC month, and the running total since the first month.
+
+    First uses are one partial aggregate per (researcher, compound); the running total is a
+    window per compound over at most one row per calendar month.
+    """
+    uses = explode_valid_ids(current.where(F.col("user_id").isNotNull()), ["user_id", "started_at"])
+    first = uses.groupBy("user_id", "compound_id").agg(F.min("started_at").alias("_first"))
+    monthly = (first.groupBy("compound_id", utc_month(F.col("_first")).alias("month"))
+               .agg(F.count(F.lit(1)).alias("adopters")))
+    running = (Window.partitionBy("compound_id").orderBy("month")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return monthly.select("compound_id", "month", "adopters",
+                          F.sum("adopters").over(running).alias("total_adopters"))

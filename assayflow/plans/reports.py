@@ -156,3 +156,8 @@ def quarterly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def compound_co_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of compounds used together, counted per calendar month of experiment start."""
     return cousage.co_usage_pairs_by_month(_current(LabTables(spark, data_dir)))
+
+
+def compound_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and cumulative researchers adopting each compound per month of first use."""
+    return activity.compound_adoption(_current(LabTables(spark, data_dir)))
