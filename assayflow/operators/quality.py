@@ -83,3 +83,33 @@ def feature_drift(before: DataFrame, after: DataFrame, user: str = "user_id") ->
             & F.col("mean_before").eqNullSafe(F.col("mean_after")))
     return (b.join(a, user, "full").where(~same)
             .select(user, "count_before", "count_after", "mean_before", "mean_after"))
+
+
+def list_quality_by_month(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
+    """Per UTC month of start: experiment rows and how many carry a null list, an empty
+    token, a malformed token or a valid id that is not registered.
+
+    Identical (month, list) rows are counted once with a weight, so the token work and
+    the catalog join see each distinct list of a month once.
+    """
+    from assayflow.functions.dates import utc_month
+    ids = F.col("experiment_compound_ids")
+    lists = (experiments.groupBy(utc_month(F.col("started_at")).alias("month"), "experiment_compound_ids")
+             .agg(F.count(F.lit(1)).alias("_w")))
+    unregistered = (lists.where(ids.isNotNull())
+                    .select("month", "experiment_compound_ids",
+                            F.explode(distinct_compound_ids(ids)).alias("compound_id"))
+                    .join(compounds.select("compound_id"), "compound_id", "left_anti")
+                    .select("month", "experiment_compound_ids", F.lit(True).alias("_unregistered"))
+                    .distinct())
+    flagged = lists.join(unregistered, ["month", "experiment_compound_ids"], "left")
+
+    def weighted(cond):
+        return F.sum(F.when(cond, F.col("_w")).otherwise(0)).cast("bigint")
+
+    return flagged.groupBy("month").agg(
+        F.sum("_w").cast("bigint").alias("rows"),
+        weighted(ids.isNull()).alias("null_list"),
+        weighted(ids.isNotNull() & has_empty_token(ids)).alias("empty_token"),
+        weighted(ids.isNotNull() & has_bad_token(ids)).alias("bad_token"),
+        weighted(F.col("_unregistered").isNotNull()).alias("unregistered"))

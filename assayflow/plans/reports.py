@@ -161,3 +161,10 @@ def compound_co_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def compound_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and cumulative researchers adopting each compound per month of first use."""
     return activity.compound_adoption(_current(LabTables(spark, data_dir)))
+
+
+def list_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of start, experiment rows with null lists, empty, malformed or
+    unregistered tokens, to follow the quality of the lab's exports."""
+    t = LabTables(spark, data_dir)
+    return quality.list_quality_by_month(t.experiments, t.compounds)
