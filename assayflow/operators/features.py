@@ -31,12 +31,6 @@ FEATURE_COLUMNS = [
     "avg_experiment_run_time", "compound_id", "compound_name", "compound_structure",
 ]
 
-FEATURE_DDL = (
-    "user_id BIGINT, name STRING, email STRING, signup_date TIMESTAMP_NTZ, "
-    "experiment_count BIGINT, avg_experiment_run_time DOUBLE, compound_id BIGINT, "
-    "compound_name STRING, compound_structure STRING"
-)
-
 FEATURE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -49,8 +43,6 @@ FEATURE_SCHEMA = T.StructType([
     T.StructField("compound_structure", T.StringType()),
 ])
 
-USER_COLUMNS = ["user_id", "name", "email", "signup_date", "experiment_count",
-                "avg_experiment_run_time"]
 COMPOUND_COLUMNS = ["compound_id", "compound_name", "compound_structure"]
 
 

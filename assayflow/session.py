@@ -8,7 +8,6 @@ temporary folder, which is what tests and laptops use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,12 +77,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file operations on local paths."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
