@@ -105,9 +105,14 @@ def refresh_features(spark: SparkSession, path: str, base: DataFrame, changes: D
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, path: str | None = None,
-                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                                buckets: int | None = None) -> DataFrame:
     """Publish the feature table over current experiments, refresh it with the whole
-    change feed touching only affected researchers, and return the refreshed table."""
+    change feed touching only affected researchers, and return the refreshed table.
+
+    ``buckets`` defaults to the cluster's parallelism, so a bucket stays a task's share
+    of the table as the cluster grows.
+    """
+    buckets = buckets or max(spark.sparkContext.defaultParallelism, 1)
     t = LabTables(spark, data_dir)
     target = path or scratch_path(spark, "features-bucketed")
     base = current_experiments(t.experiments)
