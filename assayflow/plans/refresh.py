@@ -44,7 +44,9 @@ def user_bucket(buckets: int) -> F.Column:
 
 
 def write_bucketed(features: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a full feature table into the bucketed layout (replacing the folder)."""
+    """Write a full feature table into the bucketed layout (replacing the folder).
+
+    Every later refresh of the folder must use the same ``buckets``."""
     (features.select(*FEATURE_COLUMNS, user_bucket(buckets).alias(USER_BUCKET))
      .write.mode("overwrite").partitionBy(USER_BUCKET).parquet(path))
 
@@ -61,10 +63,10 @@ class RefreshResult:
 
 
 def refresh_features(spark: SparkSession, path: str, base: DataFrame, changes: DataFrame,
-                     researchers: DataFrame, compounds: DataFrame,
-                     buckets: int = DEFAULT_BUCKETS, policy: str = MOST_FREQUENT) -> RefreshResult:
-    """Bring the bucketed table at ``path`` (built from ``base``) up to date with
-    ``changes``; see the module doc."""
+                     researchers: DataFrame, compounds: DataFrame, buckets: int,
+                     policy: str = MOST_FREQUENT) -> RefreshResult:
+    """Bring the bucketed table at ``path`` (built from ``base`` with ``buckets``
+    buckets) up to date with ``changes``; see the module doc."""
     merged = apply_changes(base, changes)
     touched = cut_lineage(touched_users(base, changes).withColumn(USER_BUCKET, user_bucket(buckets)))
     runs = merged.join(touched.select("user_id"), "user_id", "left_semi")
