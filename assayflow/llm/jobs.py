@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from assayflow.llm.exact_dedup import exact_duplicates
 from assayflow.llm.language import fit_languages, fold, identify_languages
+from assayflow.llm.licenses import scan_licenses
 from assayflow.llm.mixing import mix_sources
 from assayflow.llm.packing import pack_documents, tokenizer_path
+from assayflow.llm.phrases import compare_with_next
+from assayflow.llm.secrets import count_kind, secrets_by_path, spans
 from assayflow.llm.simhash import near_duplicates
+from assayflow.llm.substrings import without_repeated_passages
+from assayflow.llm.toxicity import fit_toxicity, score_toxicity
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+TOXIC_FROM = 0.7  # score from which a document counts as toxic
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +50,36 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents tokenised and packed into sequences of 4096 tokens."""
     return pack_documents(documents(spark, data_dir), tokenizer_path(PACKING_VOCABULARY))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts by kind, all spans, and their digest."""
+    found = secrets_by_path(documents(spark, data_dir)).withColumn("spans", spans(F.col("findings")))
+    counts = [count_kind(F.col("findings"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2("spans", 256).alias("base_sha256"), "spans")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's phrase fingerprint against that of an edited text and of the next document."""
+    compared = compare_with_next(documents(spark, data_dir))
+    return compared.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                           "edited_fingerprint", "near_edited", "near_next")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from two thirds of the labelled documents."""
+    docs, held_out = documents(spark, data_dir), fold("doc_id", 3) == 1
+    weights = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return score_toxicity(docs, weights).select("doc_id", held_out.alias("held_out"), "score",
+                                                (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences whose text or notice each document carries."""
+    return scan_licenses(documents(spark, data_dir))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without runs of 20 words that occurred earlier."""
+    left = without_repeated_passages(documents(spark, data_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
