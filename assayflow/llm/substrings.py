@@ -8,7 +8,6 @@ occur once cannot belong to a repeated window; a filter of fixed size drops them
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,73 +23,104 @@ RUN = 6  # words hashed together for an anchor
 LONGEST = 48  # windows in a segment, so that a set of them fits an integer
 SHARD_WORDS = 200_000  # from which a task builds an index and starts the next
 MOST_FILTER_BITS = 29
-ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class Hashes(dict):
-    """64-bit hashes of words, remembered up to a limit."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def segments(words: list[bytes], window: int, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(anchor, first window, end)`` of each run of neighbouring windows with the same anchor.
-
-    The fourth array has the anchors whose words come again within the document, where one
-    segment alone can hold equal windows.
+ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+class Words:
+    """The words of a batch of texts, as places in one buffer."""
+
+    def __init__(self, texts: list[bytes]):
+        self.buffer = b" ".join([b"", *texts, b"       "])
+        data = np.frombuffer(self.buffer, np.uint8)
+        inside = (data != 32) & (data - np.uint8(9) > 4)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.begin, self.end = edges[::2], edges[1::2]
+        self.text_begin = np.cumsum([1, *(len(t) + 1 for t in texts)])[:-1]
+        self.row = np.searchsorted(self.text_begin, self.begin, "right") - 1
+        self.first = np.searchsorted(self.row, np.arange(len(texts)))  # number of each text's first word
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word's first and last eight bytes and its length: quick, and enough for anchors."""
+        eight = np.ndarray((len(self.buffer) - 7,), "<u8", self.buffer, strides=(1,))
+        size = self.end - self.begin
+        unused = (8 * np.maximum(0, 8 - size)).astype(np.uint64)
+        head = eight[self.begin] << unused
+        tail = eight[np.where(size > 8, self.end - 8, self.begin)] << unused
+        mixed = (head ^ head >> np.uint64(31)) * ODD + (tail ^ tail >> np.uint64(33)) * MIX + size.astype(np.uint64)
+        return (mixed ^ mixed >> np.uint64(32)) * ODD
+
+    def joined(self, first: int, last: int) -> bytes:
+        """The words from ``first`` to ``last`` with one space between."""
+        return b" ".join(self.buffer[self.begin[first]:self.end[last]].split())
+
+
+class Segments:
+    """Runs of neighbouring windows with the same anchor, over a batch of texts.
+
+    ``anchor``, ``start`` (number of the first window's first word), ``count`` (windows) by segment;
+    ``again`` has anchors whose words come more than once, where one segment alone can hold
+    equal windows.
     """
-    if len(words) < window:
-        return (np.empty(0, np.int64),) * 4
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    run = min(RUN, window)
-    least = h[:len(h) - run + 1].copy()
-    for i in range(1, run):
-        least = least * ODD + h[i:len(h) - run + 1 + i]
-    least = (least ^ least >> np.uint64(29)) * ODD
-    ordered = np.sort(least)
-    again = ordered[1:][ordered[1:] == ordered[:-1]]
-    span, width = window - run + 1, 1
-    while width < span:
-        step = min(width, span - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    changes = np.flatnonzero(np.diff(least)) + 1
-    starts = np.concatenate([[0], changes])
-    ends = np.concatenate([changes, [len(least)]])
-    parts = -(-(ends - starts) // LONGEST)
-    if parts.max() > 1:  # long stretches of repeated words
-        first = np.repeat(starts, parts)
-        nth = np.arange(len(first)) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts, ends = first + nth * LONGEST, np.minimum(first + (nth + 1) * LONGEST, np.repeat(ends, parts))
-    anchors = least[starts]
-    again = anchors[np.isin(anchors, again)] if len(again) else again
-    return anchors.view(np.int64), starts, ends, again.view(np.int64)
-
-
-def _repeated_anchors(docs: DataFrame, text_col: str, window: int) -> tuple[int, np.ndarray]:
-    """A bit set of the anchors that occur more than once, as (number of address bits, packed words)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
-        for batch in small_batches(batches):
-            found = [a for t in utf8(batch.column(0)) for a in segments(t.split(), window, hashes)[::3]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["anchor"])
 
-    anchors = docs.select(text_col).mapInArrow(run, "anchor bigint").groupBy("anchor").count()
-    repeated = written(anchors.where("count > 1").select("anchor"), "anchors")
-    bits = min(MOST_FILTER_BITS, max(16, (8 * repeated.count()).bit_length()))
+    def __init__(self, words: Words, window: int):
+        self.anchor = self.again = np.empty(0, np.uint64)
+        self.start = self.count = np.empty(0, np.int64)
+        run = min(RUN, window)
+        if len(words.row) < window:
+            return
+        h = words.hashes()
+        least = h[:len(h) - run + 1].copy()
+        for i in range(1, run):
+            least = least * ODD + h[i:len(h) - run + 1 + i]
+        least = (least ^ least >> np.uint64(29)) * MIX
+        ordered = np.sort(least)
+        again = ordered[1:][ordered[1:] == ordered[:-1]]
+        span, width = window - run + 1, 1
+        while width < span:
+            step = min(width, span - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        places = np.flatnonzero(words.row[:len(least)] == words.row[window - 1:])  # windows inside one text
+        least = least[places]
+        opens = np.ones(len(places), bool)
+        opens[1:] = (least[1:] != least[:-1]) | (np.diff(places) > 1)
+        starts = np.flatnonzero(opens)
+        counts = np.diff(np.append(starts, len(places)))
+        parts = -(-counts // LONGEST)  # long stretches of repeated words are cut
+        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(starts, parts) + nth * LONGEST
+        self.count = np.minimum(np.repeat(counts, parts) - nth * LONGEST, LONGEST)
+        self.start = places[starts]
+        # Minima are small numbers; multiplying spreads them over the filter again.
+        self.anchor, self.again = least[starts] * ODD, np.unique(again) * ODD
+        self.again = self.anchor[np.isin(self.anchor, self.again)]
+
+
+def _bit_set(anchors: DataFrame) -> tuple[int, np.ndarray]:
+    """A filter that knows all ``anchors`` and few others: its address bits, and the packed set.
+
+    Beyond its largest size it lets more through, which costs time but changes no result.
+    """
+    kept = written(anchors, "anchors")
+    bits = min(MOST_FILTER_BITS, max(16, (16 * kept.count()).bit_length()))
     place = F.shiftrightunsigned("anchor", 64 - bits)
-    packed = (repeated.groupBy(F.shiftright(place, 6).alias("word"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - bits}) & 63 as int))")).alias("set")))
-    rows = packed.toArrow()  # at most 2 ** (bits - 6) rows
-    table = np.zeros(1 << bits - 6, np.int64)
+    one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - bits}) & 63 as int))")
+    rows = kept.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(one).alias("set")).toArrow()
+    table = np.zeros(1 << bits - 6, np.int64)  # one row for each of these at most
     table[rows.column("word").to_numpy()] = rows.column("set").to_numpy()
     return bits, table.view(np.uint64)
 
 
+def _known(anchors: np.ndarray, bits: int, table: np.ndarray) -> np.ndarray:
+    place = anchors >> np.uint64(64 - bits)
+    return np.flatnonzero(table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
+
+
+def _loops(content: bytes, count: int, window: int) -> bool:
+    """Whether two of the segment's windows are equal."""
+    words = content.split(b" ")
+    return len({*words[:count]}) < count and len({tuple(words[i:i + window]) for i in range(count)}) < count
+
+
 def _first_windows(contents: list[tuple[list[bytes], int, int]], window: int) -> list[int]:
     """For each ``(words, document, start)``, the set of its windows that occur nowhere earlier.
 
@@ -126,38 +156,48 @@ def _first_windows(contents: list[tuple[list[bytes], int, int]], window: int) ->
 
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """``_id, _start, _windows``: sets of windows that start earlier too, as bits from ``_start`` on."""
-    bits, table = _repeated_anchors(docs, text_col, window)
-    shared = docs.sparkSession.sparkContext.broadcast(table)  # at most 2 ** MOST_FILTER_BITS bits
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known = Hashes(), shared.value
-        for batch in small_batches(batches, 64):
-            rows, anchors, starts, texts = [], [], [], []
-            for row, text in enumerate(utf8(batch.column(1))):
-                words = text.split()
-                anchor, start, end, _ = segments(words, window, hashes)
-                place = anchor.view(np.uint64) >> np.uint64(64 - bits)
-                keep = known[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-                for a, s, e in zip(anchor[keep].tolist(), start[keep].tolist(), end[keep].tolist()):
-                    rows.append(row)
-                    anchors.append(a)
-                    starts.append(s)
-                    texts.append(b" ".join(words[s:e + window - 1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()),
-                 pa.array(texts, pa.binary())], ["_anchor", "_id", "_start", "_words"])
+    kind, context = docs.schema[id_col].dataType.simpleString(), docs.sparkSession.sparkContext
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = Segments(Words(utf8(batch.column(0))), window)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found.anchor, found.again]).view(np.int64))], ["anchor"])
+
+    def cut(chosen, texts: bool):
+        """Segments with a chosen anchor: their words, or only a digest of them."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits, table = chosen.value
+            for batch in small_batches(batches):
+                words = Words(utf8(batch.column(1)))
+                found = Segments(words, window)
+                keep = _known(found.anchor, bits, table)
+                first, counts = found.start[keep], found.count[keep]
+                contents = [words.joined(a, b) for a, b in zip(first.tolist(), (first + counts + window - 2).tolist())]
+                rows = words.row[first]
+                shared = [pa.array(found.anchor[keep].view(np.int64)), batch.column(0).take(pa.array(rows)),
+                          pa.array((first - words.first[rows]).astype(np.int32))]
+                if texts:
+                    yield pa.RecordBatch.from_arrays([*shared, pa.array(contents, pa.binary())], ["_anchor", "_id", "_start", "_words"])
+                else:
+                    digests = np.array([xxhash.xxh64_intdigest(c) for c in contents], np.uint64).view(np.int64)
+                    loops = [_loops(c, n, window) for c, n in zip(contents, counts.tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [*shared, pa.array(digests), pa.array(counts.astype(np.int32)), pa.array(loops, pa.bool_())],
+                        ["_anchor", "_id", "_start", "_digest", "_count", "_loops"])
+
+        return run
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
 
         def found() -> pa.RecordBatch:
-            contents = [(r["_words"].split(b" "), r["_first"]["_id"], r["_first"]["_start"]) for r in rows]
-            sets = _first_windows([(w, -(1 << 63) if d is None else d, s) for w, d, s in contents], window)
-            digests = [hashlib.md5(r["_words"]).digest() for r in rows]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r["_anchor"] for r in rows], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array([r["_first"]["_id"] for r in rows], pa.int64()), pa.array([r["_first"]["_start"] for r in rows], pa.int32()),
-                 pa.array(sets, pa.int64())], ["_anchor", "_digest", "_first_id", "_first_start", "_new"])
+            lowest = -(1 << 63)
+            sets = _first_windows([(r["_words"].split(b" "), lowest if r["_first"]["_id"] is None else r["_first"]["_id"],
+                                    r["_first"]["_start"]) for r in rows], window)
+            digests = np.array([xxhash.xxh64_intdigest(r["_words"]) for r in rows], np.uint64).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array([r["_anchor"] for r in rows], pa.int64()), pa.array(digests),
+                                               pa.array(sets, pa.int64())], ["_anchor", "_digest", "_new"])
 
         for batch in small_batches(batches, 4096):
             for row in batch.to_pylist():
@@ -169,18 +209,26 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int)
         if rows:
             yield found()
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    pieces = written(docs.select(id_col, text_col).mapInArrow(cut, f"_anchor bigint, _id {kind}, _start int, _words binary"), "segments")
-    contents = pieces.groupBy("_anchor", "_words").agg(F.min(F.struct("_id", "_start")).alias("_first"))
-    new = written(contents.repartition("_anchor").sortWithinPartitions("_anchor").mapInArrow(
-        search, f"_anchor bigint, _digest binary, _first_id {kind}, _first_start int, _new bigint"), "windows")
-    placed = pieces.select("_anchor", F.unhex(F.md5("_words")).alias("_digest"), "_id", "_start",
-                           (F.size(F.split(F.col("_words").cast("string"), " ")) - (window - 1)).alias("_count"))
+    counted = docs.select(text_col).mapInArrow(count, "anchor bigint").groupBy("anchor").count()
+    repeated = context.broadcast(_bit_set(counted.where("count > 1").select("anchor")))
+    texts = docs.select(id_col, text_col)
+    pieces = written(texts.mapInArrow(cut(repeated, False), f"_anchor bigint, _id {kind}, _start int, _digest bigint, "
+                                                            "_count int, _loops boolean"), "segments")
+    contents = written(pieces.groupBy("_anchor", "_digest")
+                       .agg(F.min(F.struct("_id", "_start")).alias("_first"), F.max("_loops").alias("_loops")), "contents")
+    # Where all segments of an anchor are copies, the first one is new and the others are not.  Only
+    # anchors whose segments differ, or hold equal windows, need the index.
+    differ = contents.groupBy(F.col("_anchor").alias("anchor")).agg(F.count(F.lit(1)).alias("n"), F.max("_loops").alias("loops"))
+    unclear = context.broadcast(_bit_set(differ.where("n > 1 or loops").select("anchor")))
+    new = (texts.mapInArrow(cut(unclear, True), f"_anchor bigint, _id {kind}, _start int, _words binary")
+           .groupBy("_anchor", "_words").agg(F.min(F.struct("_id", "_start")).alias("_first"))
+           .repartition("_anchor").sortWithinPartitions("_anchor")
+           .mapInArrow(search, "_anchor bigint, _digest bigint, _new bigint"))
+    first = written(contents.join(new, ["_anchor", "_digest"], "left").select("_anchor", "_digest", "_first", "_new"), "first")
     everything = F.expr("shiftleft(1L, _count) - 1")
-    is_first = F.col("_id").eqNullSafe(F.col("_first_id")) & (F.col("_start") == F.col("_first_start"))
-    return (placed.join(new, ["_anchor", "_digest"])
-            .select("_id", "_start", F.when(is_first, everything.bitwiseAND(F.bitwise_not("_new"))).otherwise(everything).alias("_windows"))
-            .where("_windows != 0"))
+    is_first = F.col("_id").eqNullSafe(F.col("_first._id")) & (F.col("_start") == F.col("_first._start"))
+    seen = F.when(is_first, everything.bitwiseAND(F.bitwise_not(F.coalesce("_new", everything)))).otherwise(everything)
+    return (pieces.join(first, ["_anchor", "_digest"]).select("_id", "_start", seen.alias("_windows")).where("_windows != 0"))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
