@@ -88,7 +88,7 @@ class WordScores(dict):
     for runs without a letter, which are no words.
     """
 
-    LIMIT = 200_000
+    LIMIT = 500_000
 
     def __init__(self, model: LanguageModel):
         super().__init__()

@@ -34,7 +34,7 @@ class TokenBytes(dict):
     other.  Chunks recur, which makes the lookup much cheaper than tokenising every text.
     """
 
-    LIMIT = 300_000
+    LIMIT = 400_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -51,10 +51,8 @@ class TokenBytes(dict):
         else:
             found = self.encode(chunk, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(found)}I", *found)
-        if len(self) >= self.LIMIT:
-            self.clear()
-        if len(chunk) <= 64:
-            self[chunk] = ids
+        if len(self) < self.LIMIT and len(chunk) <= 64:
+            self[chunk] = ids  # the common ones are met first
         return ids
 
     def of(self, text: str) -> bytes:

@@ -25,9 +25,9 @@ class WordHashes(dict):
     LIMIT = 300_000
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(self) < self.LIMIT:
+            self[word] = value
         return value
 
 
