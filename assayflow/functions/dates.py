@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def utc_date(ts: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LIST_SEPARATOR = ";"
-ALL_DIGITS = r"^[0-9]+$"
+ALL_DIGITS = r"^[0-9]+\z"  # unlike $, \z does not match before a final line break
 
 
 def _col(c: Column | str) -> Column:

@@ -128,6 +128,8 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         dangling_mass = stats["mass"] or 0.0
         if stats["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores did not converge within {max_iter} iterations")
     total = scores.agg(F.sum("score")).first()[0]
     links.unpersist()
     return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))

@@ -62,17 +62,12 @@ def max_compound_counts(counts: DataFrame, user: str = "user_id") -> DataFrame:
 
 
 def compound_lists(counts: DataFrame, user: str = "user_id") -> DataFrame:
-    """``user_id, compound_ids``: every use as one element, ascending by value.
+    """``user_id, compounds``: each compound with how often it was used, ascending by id.
 
-    Built from the pair counts, so the aggregation buffer holds one (id, count) per
-    distinct compound rather than one element per use; the array is expanded at the end.
+    A row holds one element per distinct compound, so the catalog bounds its size.
     """
     pairs = F.array_sort(F.collect_list(F.struct("compound_id", "occurrences")))
-    return (counts.groupBy(user)
-            .agg(pairs.alias("_pairs"))
-            .select(user, F.flatten(F.transform(
-                "_pairs", lambda p: F.array_repeat(p["compound_id"], p["occurrences"].cast("int"))
-            )).alias("compound_ids")))
+    return counts.groupBy(user).agg(pairs.alias("compounds"))
 
 
 def users_repeating_compounds(counts: DataFrame, user: str = "user_id") -> DataFrame:

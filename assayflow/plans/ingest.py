@@ -64,26 +64,28 @@ def new_namespace(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class StagedUploads:
-    namespace: str
+    prefix: str
     summary: DataFrame
 
     def table(self, kind: str) -> str:
-        return f"{self.namespace}.{STAGING_TABLES[kind]}"
+        return f"{self.prefix}{STAGING_TABLES[kind]}"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.namespace}.{QUARANTINE_TABLE}"
+        return f"{self.prefix}{QUARANTINE_TABLE}"
 
 
-def stage_uploads(spark: SparkSession, lines: DataFrame, namespace: str) -> StagedUploads:
+def stage_uploads(spark: SparkSession, lines: DataFrame, namespace: str, prefix: str = "") -> StagedUploads:
     """Parse all upload lines once and write three typed staging tables and the
-    quarantine into ``namespace`` (each replaced, so a rerun holds every line once)."""
+    quarantine into ``namespace`` (each replaced, so a rerun holds every line once).
+    ``prefix`` starts the names of all four."""
     ensure_namespace(spark, namespace)
     classified = cut_lineage(uploads.classify(lines))
-    for kind, table in STAGING_TABLES.items():
-        overwrite_table(uploads.parsed_records(classified, kind), f"{namespace}.{table}")
-    overwrite_table(uploads.quarantine(classified), f"{namespace}.{QUARANTINE_TABLE}")
-    return StagedUploads(namespace, uploads.ingest_summary(classified))
+    staged = StagedUploads(f"{namespace}.{prefix}", uploads.ingest_summary(classified))
+    for kind in STAGING_TABLES:
+        overwrite_table(uploads.parsed_records(classified, kind), staged.table(kind))
+    overwrite_table(uploads.quarantine(classified), staged.quarantine)
+    return staged
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,8 @@ def run_etl(spark: SparkSession, lines: DataFrame, target: str, strict: bool = F
             on_step: Callable[[str], None] | None = None) -> EtlReport:
     """Uploads in, feature table published to ``target`` only if changed, status out.
 
-    Staging and quarantine tables go to the target's namespace.  In strict mode the run
+    Staging and quarantine tables stand beside the target, their names starting with its
+    name (``lab.features`` has ``lab.features_quarantine``).  In strict mode the run
     refuses to publish when any key check fails.  ``on_step`` is called after each
     step with its name (``staged``, ``built``, ``published``), e.g. for progress logs.
     A failing step yields a failed report and leaves the target as it was.
@@ -122,7 +125,7 @@ def run_etl(spark: SparkSession, lines: DataFrame, target: str, strict: bool = F
     step = on_step or (lambda name: None)
     namespace = target.rsplit(".", 1)[0] if "." in target else "default"
     try:
-        staged = stage_uploads(spark, lines, namespace)
+        staged = stage_uploads(spark, lines, namespace, f"{target.split('.')[-1]}_")
         step("staged")
         people = spark.table(staged.table("users")).drop("upload_id", "line_no")
         catalog = spark.table(staged.table("compounds")).drop("upload_id", "line_no")
@@ -136,8 +139,8 @@ def run_etl(spark: SparkSession, lines: DataFrame, target: str, strict: bool = F
         result = publish_if_changed(spark, features, target)
         step("published")
     except Exception as exc:
-        return EtlReport("failed", f"ETL process failed: {exc}", 0, False, target)
-    return EtlReport("success", f"ETL process completed for {result.rows} rows", result.rows,
+        return EtlReport("failed", f"nothing published: {exc}", 0, False, target)
+    return EtlReport("success", f"{target} holds {result.rows} rows", result.rows,
                      result.changed, target)
 
 

@@ -1,18 +1,17 @@
 """Incremental refresh of a published feature table after a batch of changes.
 
-The table lives in a Parquet folder partitioned by ``user_bucket`` =
-``pmod(xxhash64(user_id), buckets)``, with the rows of never-picked compounds (null
-user) in bucket -1.  A refresh:
-
-1. merges the changes into the current experiments and finds the touched researchers:
-   old owners and new owners of every changed experiment;
-2. recomputes the feature rows of exactly those researchers from the merged
-   experiments (statistics and picks restricted to them by a semi-join);
-3. keeps the other rows of the touched buckets as stored, recomputes the never-picked
-   compound rows from the catalog and every researcher's picks;
-4. rewrites only the touched buckets and bucket -1 (dynamic partition overwrite).
-
-Untouched buckets are neither read back into the result nor rewritten.
+The table lives in a Parquet folder as ``version=<n>/user_bucket=<b>``, where the bucket is
+``pmod(xxhash64(user_id), buckets)`` and -1 holds the rows of never-picked compounds (null
+user).  A refresh:
+
+1. finds the touched researchers, old owners and new owners of every changed experiment,
+   and merges the changes into the experiments of those researchers only;
+2. recomputes their feature rows and keeps the other rows of their buckets as stored;
+3. recomputes the never-picked compound rows from the catalog and everyone's picks;
+4. writes the touched buckets and bucket -1 as a new version.
+
+A reader takes the newest complete version of each bucket.  Untouched buckets are neither read
+back nor written again, and a refresh that stops part-way leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -31,10 +30,11 @@ from assayflow.operators.usage import experiment_stats, user_compound_counts
 from assayflow.operators.versions import apply_changes, current_experiments, touched_users
 from assayflow.session import cut_lineage, scratch_path
 from assayflow.sources.tables import LabTables
-from assayflow.streaming.storage import write_partitions
+from assayflow.streaming.storage import path_exists, subfolders
 
 USER_BUCKET = "user_bucket"
 ORPHAN_BUCKET = -1
+VERSION = "version="
 DEFAULT_BUCKETS = 64
 
 
@@ -43,17 +43,46 @@ def user_bucket(buckets: int) -> F.Column:
             .otherwise(F.pmod(F.xxhash64("user_id"), F.lit(buckets))).cast("int"))
 
 
+def _newest_buckets(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """The last version number used, and the folder of each bucket's newest complete version."""
+    versions = sorted(int(name.removeprefix(VERSION)) for name in subfolders(spark, path) if name.startswith(VERSION))
+    newest = {}
+    for version in versions:
+        folder = f"{path}/{VERSION}{version}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            newest |= {bucket: f"{folder}/{bucket}" for bucket in subfolders(spark, folder) if bucket.startswith(USER_BUCKET)}
+    return max(versions, default=0), newest
+
+
+def _write_buckets(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Write ``rows`` as the new version of the ``touched`` buckets.
+
+    Each bucket also gets one row without a researcher and a compound, so that a bucket that
+    became empty replaces its earlier version too.
+    """
+    version = _newest_buckets(rows.sparkSession, path)[0] + 1
+    marks = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FEATURE_SCHEMA.fields], USER_BUCKET)
+    (rows.select(*FEATURE_COLUMNS, USER_BUCKET).unionByName(marks).hint("rebalance", USER_BUCKET)
+     .write.partitionBy(USER_BUCKET).parquet(f"{path}/{VERSION}{version}"))
+
+
 def write_bucketed(features: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a full feature table into the bucketed layout (replacing the folder).
+    """Write a full feature table into the bucketed layout.
 
     Every later refresh of the folder must use the same ``buckets``."""
-    (features.select(*FEATURE_COLUMNS, user_bucket(buckets).alias(USER_BUCKET))
-     .write.mode("overwrite").partitionBy(USER_BUCKET).parquet(path))
+    every = features.sparkSession.range(ORPHAN_BUCKET, buckets).select(F.col("id").cast("int").alias(USER_BUCKET))
+    _write_buckets(features.withColumn(USER_BUCKET, user_bucket(buckets)), every, path)
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+def read_bucketed(spark: SparkSession, path: str, only: set[int] | None = None) -> DataFrame:
+    """The current rows with their bucket, of all buckets or ``only`` some."""
     schema = T.StructType(FEATURE_SCHEMA.fields + [T.StructField(USER_BUCKET, T.IntegerType())])
-    return spark.read.schema(schema).parquet(path)
+    newest = _newest_buckets(spark, path)[1]
+    folders = [f for name, f in newest.items() if only is None or int(name.split("=")[1]) in only]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return rows.where(F.col("user_id").isNotNull() | F.col("compound_id").isNotNull()).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -67,9 +96,11 @@ def refresh_features(spark: SparkSession, path: str, base: DataFrame, changes: D
                      policy: str = MOST_FREQUENT) -> RefreshResult:
     """Bring the bucketed table at ``path`` (built from ``base`` with ``buckets``
     buckets) up to date with ``changes``; see the module doc."""
-    merged = apply_changes(base, changes)
+    spark = base.sparkSession
     touched = cut_lineage(touched_users(base, changes).withColumn(USER_BUCKET, user_bucket(buckets)))
-    runs = merged.join(touched.select("user_id"), "user_id", "left_semi")
+    users = touched.select("user_id")
+    # Changed experiments belong to touched researchers before and after, or to nobody.
+    runs = apply_changes(base.join(users, "user_id", "left_semi"), changes).join(users, "user_id", "left_semi")
     stats = experiment_stats(runs)
     chosen = picks(user_compound_counts(runs), policy)
     people = (researchers.join(touched.select("user_id"), "user_id", "left_semi")
@@ -79,10 +110,9 @@ def refresh_features(spark: SparkSession, path: str, base: DataFrame, changes: D
              .join(chosen.join(catalog, "compound_id", "left"), "user_id", "left")
              .select(*FEATURE_COLUMNS))
 
+    numbers = {r[0] for r in touched.select(USER_BUCKET).distinct().collect()}
+    kept = read_bucketed(spark, path, numbers).join(users, "user_id", "left_anti")
     stored = read_bucketed(spark, path)
-    touched_buckets = touched.select(USER_BUCKET).distinct()
-    kept = (stored.join(touched_buckets, USER_BUCKET, "left_semi")
-            .join(touched.select("user_id"), "user_id", "left_anti"))
     picked_elsewhere = (stored.where(F.col("user_id").isNotNull() & F.col("compound_id").isNotNull())
                         .join(touched.select("user_id"), "user_id", "left_anti").select("compound_id"))
     picked = picked_elsewhere.unionByName(chosen.select("compound_id")).distinct()
@@ -90,20 +120,10 @@ def refresh_features(spark: SparkSession, path: str, base: DataFrame, changes: D
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in FEATURE_SCHEMA.fields
           if f.name not in COMPOUND_COLUMNS], *COMPOUND_COLUMNS).select(*FEATURE_COLUMNS)
 
-    replacement = cut_lineage(
-        kept.select(*FEATURE_COLUMNS).unionByName(fresh).unionByName(orphans)
-        .select(*FEATURE_COLUMNS, user_bucket(buckets).alias(USER_BUCKET)))
-    present = {r[0] for r in replacement.select(USER_BUCKET).distinct().collect()}
-    wanted = {r[0] for r in touched_buckets.collect()} | {ORPHAN_BUCKET}
-    if wanted - present:
-        # A touched bucket (or the orphan bucket) became empty; dynamic overwrite cannot
-        # express an empty partition, so rebuild the folder from the stored remainder.
-        rest = stored.join(touched_buckets, USER_BUCKET, "left_anti").where(F.col(USER_BUCKET) != ORPHAN_BUCKET)
-        full = cut_lineage(rest.unionByName(replacement))
-        full.write.mode("overwrite").partitionBy(USER_BUCKET).parquet(path)
-    else:
-        write_partitions(replacement, path, USER_BUCKET)
-    return RefreshResult(touched.count(), len(wanted))
+    rewritten = spark.createDataFrame([(n,) for n in sorted(numbers | {ORPHAN_BUCKET})], f"{USER_BUCKET} INT")
+    replacement = kept.select(*FEATURE_COLUMNS).unionByName(fresh).unionByName(orphans)
+    _write_buckets(replacement.withColumn(USER_BUCKET, user_bucket(buckets)), rewritten, path)
+    return RefreshResult(touched.count(), len(numbers) + 1)
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, path: str | None = None,

@@ -10,4 +10,5 @@ uses AS (
 counts AS (
     SELECT user_id, compound_id, count(*) AS occurrences FROM uses GROUP BY user_id, compound_id
 )
-SELECT user_id, list(compound_id ORDER BY compound_id) AS compound_ids FROM uses GROUP BY user_id
+SELECT user_id, list({'compound_id': compound_id, 'occurrences': occurrences} ORDER BY compound_id) AS compounds
+FROM counts GROUP BY user_id

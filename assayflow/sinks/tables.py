@@ -1,13 +1,16 @@
 """Catalog tables: create if absent, replace, and publish only when the contents changed.
 
 Tables are written in Parquet through the session catalog.  A target name is
-``namespace.table``.  Spark's overwrite is not atomic on plain files, so publishing
-assumes one writer per target; a run that stops part-way leaves a table that the next
-run recognises as different and replaces, which makes reruns converge.
+``namespace.table``.  Every write goes to a folder of its own and is registered under the
+name ``<table>__next`` once it is complete; dropping the old table and renaming the new one then
+change only the catalog.  A failed or stopped write therefore leaves the old table as it was, and the
+next run finishes or discards what it finds.  One writer per target is assumed.  Folders
+of replaced tables stay until the warehouse's own clean-up removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from assayflow.operators.diff import tables_equal
 from assayflow.session import cut_lineage
 
 TABLE_FORMAT = "parquet"
+NEXT = "__next"  # ends the name of a table that is about to replace another
 
 
 def _quote(name: str) -> str:
@@ -37,9 +41,26 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Complete or discard a replacement of ``table`` that an earlier run left behind."""
+    waiting = table + NEXT
+    if not table_exists(spark, waiting):
+        return
+    if table_exists(spark, table):
+        spark.sql(f"DROP TABLE {_quote(waiting)}")
+    else:
+        spark.sql(f"ALTER TABLE {_quote(waiting)} RENAME TO {_quote(table)}")
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace the table's schema and rows with ``df`` (created if missing)."""
-    df.write.format(TABLE_FORMAT).mode("overwrite").saveAsTable(table)
+    spark = df.sparkSession
+    finish_replacement(spark, table)
+    database = spark.catalog.getDatabase(namespace_of(table) or spark.catalog.currentDatabase())
+    folder = f"{database.locationUri.rstrip('/')}/{table.split('.')[-1]}-{uuid.uuid4().hex}"
+    df.write.format(TABLE_FORMAT).option("path", folder).saveAsTable(table + NEXT)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    finish_replacement(spark, table)
 
 
 def create_table_if_absent(spark: SparkSession, df: DataFrame, table: str,
@@ -50,9 +71,10 @@ def create_table_if_absent(spark: SparkSession, df: DataFrame, table: str,
     ns = namespace_of(table)
     if ns:
         ensure_namespace(spark, ns, namespace_location)
+    finish_replacement(spark, table)
     if table_exists(spark, table):
         return False
-    df.write.format(TABLE_FORMAT).mode("ignore").saveAsTable(table)
+    overwrite_table(df, table)
     return True
 
 
@@ -81,6 +103,7 @@ def publish_if_changed(spark: SparkSession, df: DataFrame, table: str) -> Publis
     ns = namespace_of(table)
     if ns:
         ensure_namespace(spark, ns)
+    finish_replacement(spark, table)
     if table_exists(spark, table):
         stored = spark.table(table)
         if tables_equal(stored, fresh):

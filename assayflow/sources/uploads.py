@@ -39,12 +39,12 @@ STATUS_BLANK, STATUS_HEADER, STATUS_RECORD, STATUS_REJECTED = "blank", "header",
 
 
 def file_kind(file_name: Column) -> Column:
-    segment = F.regexp_extract(file_name, r"([^/]*)$", 1)
+    segment = F.regexp_extract(file_name, r"([^/]*)\z", 1)
     return F.regexp_extract(segment, r"^(.*)_", 1)
 
 
 def _text(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _is_blank(text: Column) -> Column:
@@ -115,7 +115,7 @@ def classify(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
         return F.when(idx > 0, F.try_element_at(fields, F.greatest(idx, F.lit(1))))
 
     def digits(c: Column) -> Column:
-        return c.rlike(r"^[0-9]+$") & c.try_cast("bigint").isNotNull()
+        return c.rlike(r"^[0-9]+\z") & c.try_cast("bigint").isNotNull()
 
     ids_ok = None
     for k, cols in ID_COLUMNS.items():
@@ -127,7 +127,7 @@ def classify(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     run_time = field("experiment_run_time")
     run_null = run_time.isNull() | run_time.isin(NULL_TOKEN, "")
     number_ok = ((F.col("kind") != "user_experiments") | run_null
-                 | (run_time.rlike(r"^-?[0-9]+$") & run_time.try_cast("bigint").isNotNull()))
+                 | (run_time.rlike(r"^-?[0-9]+\z") & run_time.try_cast("bigint").isNotNull()))
 
     blank = F.col("_blank")
     is_header = F.col("line_no") == F.col("header_line_no")

@@ -1,82 +1,56 @@
-"""Apply the experiment change feed batch by batch into an experiments table.
-
-The target is a Parquet folder partitioned by ``pmod(xxhash64(experiment_id), buckets)``.
-Each row carries the version of the change it reflects (changed_at, change_id) and a
-deleted flag, so a delete leaves a tombstone and an older change arriving in a later
-batch loses to it.  A micro-batch rewrites only the buckets it touches (dynamic
-partition overwrite), and merging keeps the greater version, so re-running a batch after
-a stop - whether or not its write happened - gives the same table.
+"""Apply the experiment change feed batch by batch to an experiments table.
+
+The target folder holds the experiments as they were at the start (``base``) and every change
+applied since (``changes``).  A micro-batch only appends its own changes, one for each experiment;
+reading merges both, and the latest change of an experiment wins.  Appending a batch again after
+a stop, whole or in part, therefore changes nothing, and an older change that arrives late
+loses to the newer one.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayflow.operators.versions import BODY, deciding_changes
-from assayflow.streaming.storage import query_partitions, write_partitions
-
-BUCKET = "bucket"
-TARGET_SCHEMA = ("experiment_id BIGINT, user_id BIGINT, experiment_compound_ids STRING, "
-                 "experiment_run_time BIGINT, started_at TIMESTAMP, v_changed_at TIMESTAMP, "
-                 "v_change_id BIGINT, deleted BOOLEAN, bucket INT")
-DEFAULT_BUCKETS = 32
-
-
-def bucket_of(c: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
-
-
-def write_initial_target(current: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Seed the target with the current experiments (no change applied yet)."""
-    (current.select("experiment_id", *BODY,
-                    F.lit(None).cast("timestamp").alias("v_changed_at"),
-                    F.lit(None).cast("bigint").alias("v_change_id"),
-                    F.lit(False).alias("deleted"),
-                    bucket_of("experiment_id", buckets).alias(BUCKET))
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
-
-
-def merge_changes(spark: SparkSession, changes: DataFrame, path: str,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of changes into the target, rewriting only touched buckets."""
-    decided = (deciding_changes(changes).withColumn(BUCKET, bucket_of("experiment_id", buckets))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    touched = decided.select(BUCKET).distinct()
-    stored = (spark.read.schema(TARGET_SCHEMA).parquet(path)
-              .join(touched, BUCKET, "left_semi"))
-    both = stored.join(decided.drop(BUCKET), "experiment_id", "full")
-    wins = F.col("_c").isNotNull() & (
-        F.col("v_changed_at").isNull() | F.col("deleted").isNull()
-        | (F.struct(F.col("_c.changed_at"), F.col("_c.change_id"))
-           > F.struct(F.col("v_changed_at"), F.col("v_change_id"))))
-    merged = both.select(
-        "experiment_id",
-        *[F.when(wins, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c) for c in BODY],
-        F.when(wins, F.col("_c.changed_at")).otherwise(F.col("v_changed_at")).alias("v_changed_at"),
-        F.when(wins, F.col("_c.change_id")).otherwise(F.col("v_change_id")).alias("v_change_id"),
-        F.when(wins, F.col("_c.op") == F.lit("delete")).otherwise(F.col("deleted")).alias("deleted"),
-        bucket_of("experiment_id", buckets).alias(BUCKET))
-    # Dynamic partition overwrite stages the new bucket files and swaps them in at job
-    # commit, after every task has read the old ones, so the merge may read the target.
-    write_partitions(merged, path, BUCKET)
-    decided.unpersist()
-
-
-def start_change_apply(changes: DataFrame, path: str, checkpoint: str,
-                       buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None,
+from assayflow.operators.versions import BODY, apply_changes, deciding_changes
+from assayflow.streaming.storage import query_partitions, read_or_empty
+
+BODY_SCHEMA = "user_id BIGINT, experiment_compound_ids STRING, experiment_run_time BIGINT, started_at TIMESTAMP"
+BASE_SCHEMA = f"experiment_id BIGINT, {BODY_SCHEMA}"
+CHANGE_SCHEMA = f"experiment_id BIGINT, changed_at TIMESTAMP, change_id BIGINT, op STRING, {BODY_SCHEMA}"
+
+
+def write_initial_target(current: DataFrame, path: str) -> None:
+    """Start a new target from the current experiments."""
+    current.select("experiment_id", *BODY).write.parquet(f"{path}/base")
+
+
+def merge_changes(changes: DataFrame, path: str) -> None:
+    """Append the deciding change of each experiment in one batch."""
+    (deciding_changes(changes).select("experiment_id", "_c.*")
+     .write.mode("append").parquet(f"{path}/changes"))
+
+
+def compact(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy the target to ``new_path`` with one change for each experiment at most.
+
+    Run it between two runs of the stream, which then goes on with ``new_path``.
+    """
+    spark.read.schema(BASE_SCHEMA).parquet(f"{path}/base").write.parquet(f"{new_path}/base")
+    merge_changes(read_or_empty(spark, f"{path}/changes", CHANGE_SCHEMA), new_path)
+
+
+def start_change_apply(changes: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                        partitions: int | None = None) -> StreamingQuery:
-    """Start the query; ``partitions`` sets the shuffle partitions of its micro-batch
-    merges (default: the cluster's parallelism)."""
+    """Start the query; ``partitions`` sets the shuffle partitions of its micro-batches
+    (default: the cluster's parallelism)."""
     writer = (changes.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: merge_changes(df.sparkSession, df, path, buckets)))
+              .foreachBatch(lambda df, batch_id: merge_changes(df, path)))
     with query_partitions(changes.sparkSession, partitions):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_experiments(spark: SparkSession, path: str) -> DataFrame:
-    """The live experiments: tombstones and version columns left out."""
-    return (spark.read.schema(TARGET_SCHEMA).parquet(path).where(~F.col("deleted"))
-            .select("experiment_id", *BODY))
+    """The experiments with all changes applied."""
+    return apply_changes(spark.read.schema(BASE_SCHEMA).parquet(f"{path}/base"),
+                         read_or_empty(spark, f"{path}/changes", CHANGE_SCHEMA))

@@ -1,19 +1,12 @@
 """Experiments per UTC start day from a record stream, with a seven-day lateness limit.
 
-A record is on time when it arrives before its start day closed plus seven days
-(00:00 UTC of day + 8).  Three checkpointed streams write to file sinks (exactly once):
+A record is on time when it arrives before its start day closed plus seven days (00:00 UTC
+of day + 8).  Each micro-batch appends its distinct on-time and late records to the sink and
+notes the latest arrival so far.  A day is final once a record has arrived at or after its
+limit, so the days whose limit that clock has passed are emitted.  The clock follows
+arrival times alone: a start date far in the future changes no other day.
 
-* on time: keyed by (day, experiment_id) under a watermark on the start day with an
-  eight-day delay, so the state for a day is dropped once records from eight days
-  later have been seen; records arrive after they start, so any record of that day
-  still to come is late;
-* closed days: the same de-duplicated rows counted per day in append mode, so each day
-  is emitted exactly once, when records from eight days later show its limit passed;
-* late: exact repeats share their arrival time, so they are removed under a short
-  watermark on ``ingested_at``.
-
-``read_daily_activity`` gives every day seen so far (days still open come from the
-de-duplicated rows); with ``closed_only`` it gives the emitted days.
+Reading counts distinct records, so a batch appended again after a stop counts once.
 """
 
 from __future__ import annotations
@@ -23,61 +16,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayflow.functions.dates import utc_date
-from assayflow.streaming.storage import query_partitions
+from assayflow.streaming.storage import query_partitions, read_or_empty
 
 LATE_AFTER_DAYS = 7
-ON_TIME_SCHEMA = "day DATE, experiment_id BIGINT, ingested_at TIMESTAMP"
-CLOSED_SCHEMA = "day DATE, experiments BIGINT"
+ON_TIME_SCHEMA = "day DATE, experiment_id BIGINT"
+CLOSED_SCHEMA = "batch_id BIGINT, day DATE, experiments BIGINT"
+CLOCK_SCHEMA = "batch_id BIGINT, arrived DATE"
 LATE_SCHEMA = ("day DATE, experiment_id BIGINT, user_id BIGINT, experiment_compound_ids STRING, "
                "experiment_run_time BIGINT, started_at TIMESTAMP, ingested_at TIMESTAMP")
 
 
-def _with_day(records: DataFrame) -> DataFrame:
-    day = utc_date(F.col("started_at"))
-    return (records.withColumn("day", day)
-            .withColumn("day_start", F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400))
-            .withColumn("closes_at", F.timestamp_seconds(
-                (F.unix_date("day").cast("bigint") + LATE_AFTER_DAYS + 1) * 86400)))
+def record_batch(records: DataFrame, batch_id: int, sink: str) -> None:
+    """Append one batch to the sink and emit the days that it makes final."""
+    spark = records.sparkSession
+    rows = records.withColumns({"day": utc_date(F.col("started_at")), "arrived": utc_date(F.col("ingested_at"))}).persist()
+    latest = rows.agg(F.max("arrived")).first()[0]
+    if latest is None:
+        rows.unpersist()
+        return
+    late = F.datediff("arrived", "day") > LATE_AFTER_DAYS
+    rows.where(~late).select("day", "experiment_id").distinct().write.mode("append").parquet(f"{sink}/on_time")
+    late_rows = rows.where(late).select("day", *[c for c in records.columns if c in LATE_SCHEMA]).distinct()
+    late_rows.write.mode("append").parquet(f"{sink}/late")
+    earlier = F.col("batch_id") < batch_id
+    before = read_or_empty(spark, f"{sink}/clock", CLOCK_SCHEMA).where(earlier).agg(F.max("arrived")).first()[0]
+    now = max(latest, before or latest)
+    spark.createDataFrame([(batch_id, now)], CLOCK_SCHEMA).write.mode("append").parquet(f"{sink}/clock")
+
+    def limit_passed(at) -> F.Column:
+        return F.datediff(F.lit(at), F.col("day")) > LATE_AFTER_DAYS
+
+    on_time = read_or_empty(spark, f"{sink}/on_time", ON_TIME_SCHEMA).where(limit_passed(now))
+    final = on_time if before is None else on_time.where(~limit_passed(before))
+    final = final.groupBy("day").agg(F.count_distinct("experiment_id").alias("experiments"))
+    emitted = read_or_empty(spark, f"{sink}/closed", CLOSED_SCHEMA).where(earlier)
+    only_late = (late_rows.select("day").distinct().join(on_time, "day", "left_anti").join(emitted, "day", "left_anti")
+                 .select("day", F.lit(0).cast("bigint").alias("experiments")))
+    (final.unionByName(only_late).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "day", "experiments")
+     .write.mode("append").parquet(f"{sink}/closed"))
+    rows.unpersist()
 
 
-def start_daily_activity(records: DataFrame, sink: str, checkpoint: str,
-                         trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
-    """Start the on-time, closed-day and late queries; ``partitions`` sets their state
-    partitions on first start (default: the cluster's parallelism)."""
-    rows = _with_day(records)
-    trig = trigger or {"availableNow": True}
-    on_time_rows = (rows.where(F.col("ingested_at") < F.col("closes_at"))
-                    .withWatermark("day_start", f"{LATE_AFTER_DAYS + 1} days")
-                    .dropDuplicates(["day_start", "experiment_id"]))
-    on_time = on_time_rows.select("day", "experiment_id", "ingested_at")
-    closed = (on_time_rows.groupBy("day_start").agg(F.count(F.lit(1)).alias("experiments"))
-              .select(utc_date(F.col("day_start")).alias("day"), "experiments"))
-    late = (rows.where(F.col("ingested_at") >= F.col("closes_at"))
-            .withWatermark("ingested_at", "1 hour")
-            .dropDuplicates(["experiment_id", "user_id", "experiment_compound_ids", "experiment_run_time",
-                             "started_at", "ingested_at"])
-            .select("day", "experiment_id", "user_id", "experiment_compound_ids", "experiment_run_time",
-                    "started_at", "ingested_at"))
-    queries = []
+def start_daily_activity(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
+    """Start the query; ``partitions`` sets the shuffle partitions of its micro-batches
+    (default: the cluster's parallelism)."""
+    writer = (records.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: record_batch(df, batch_id, sink)))
     with query_partitions(records.sparkSession, partitions):
-        for name, df in (("on_time", on_time), ("closed", closed), ("late", late)):
-            queries.append(df.writeStream.format("parquet").outputMode("append")
-                           .option("path", f"{sink}/{name}")
-                           .option("checkpointLocation", f"{checkpoint}/{name}")
-                           .trigger(**trig).start())
-    return queries
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_daily_activity(spark: SparkSession, sink: str, closed_only: bool = False) -> DataFrame:
-    on_time = spark.read.schema(ON_TIME_SCHEMA).parquet(f"{sink}/on_time")
-    late = spark.read.schema(LATE_SCHEMA).parquet(f"{sink}/late")
-    a = on_time.groupBy("day").agg(F.count_distinct("experiment_id").alias("experiments"))
-    b = late.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("late_rows"))
-    out = (a.join(b, "day", "full")
-           .select("day", F.coalesce("experiments", F.lit(0)).alias("experiments"),
-                   F.coalesce("late_rows", F.lit(0)).alias("late_rows")))
+    """``day, experiments, late_rows`` of every day seen so far, or of the days emitted as final."""
+    late = read_or_empty(spark, f"{sink}/late", LATE_SCHEMA).distinct()
+    late = late.groupBy("day").agg(F.count(F.lit(1)).alias("late_rows"))
     if closed_only:
-        emitted = spark.read.schema(CLOSED_SCHEMA).parquet(f"{sink}/closed")
-        out = (emitted.join(b, "day", "left")
-               .select("day", "experiments", F.coalesce("late_rows", F.lit(0)).alias("late_rows")))
-    return out
+        days = read_or_empty(spark, f"{sink}/closed", CLOSED_SCHEMA).groupBy("day").agg(F.max("experiments").alias("experiments"))
+        joined = days.join(late, "day", "left")
+    else:
+        days = (read_or_empty(spark, f"{sink}/on_time", ON_TIME_SCHEMA)
+                .groupBy("day").agg(F.count_distinct("experiment_id").alias("experiments")))
+        joined = days.join(late, "day", "full")
+    return joined.select("day", F.coalesce("experiments", F.lit(0)).alias("experiments"),
+                         F.coalesce("late_rows", F.lit(0)).alias("late_rows"))

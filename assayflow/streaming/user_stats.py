@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from assayflow.streaming.storage import latest_version, query_partitions, write_version
 
 VERSION_FIELDS = ["ingested_at", "user_id", "experiment_compound_ids", "experiment_run_time", "started_at"]
+INTEGERS = {"user_id", "experiment_run_time"}
 STATE_SCHEMA = ("ingested_at TIMESTAMP, user_id BIGINT, experiment_compound_ids STRING, "
                 "experiment_run_time BIGINT, started_at TIMESTAMP")
 DELTA_SCHEMA = "user_id BIGINT, d_count BIGINT, d_sum BIGINT, d_n BIGINT"
@@ -51,7 +52,8 @@ def _latest_version(key, batches, state):
     old = best
     for pdf in batches:
         for row in pdf[VERSION_FIELDS].itertuples(index=False, name=None):
-            row = tuple(_clean(v) for v in row)
+            row = tuple(int(v) if c in INTEGERS and v is not None else v
+                        for c, v in zip(VERSION_FIELDS, map(_clean, row)))
             if best is None or _order_key(row) > _order_key(best):
                 best = row
     if best is None or best == old:
@@ -67,8 +69,12 @@ def _latest_version(key, batches, state):
 
 
 def experiment_deltas(records: DataFrame) -> DataFrame:
-    """Signed per-researcher deltas from a stream of experiment records."""
-    return (records.select("experiment_id", *VERSION_FIELDS)
+    """Signed per-researcher deltas from a stream of experiment records.
+
+    Nullable integers travel as text: pandas would turn them into floats, which lose digits.
+    """
+    fields = [F.col(c).cast("string").alias(c) if c in INTEGERS else F.col(c) for c in VERSION_FIELDS]
+    return (records.select("experiment_id", *fields)
             .groupBy("experiment_id")
             .applyInPandasWithState(_latest_version, DELTA_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 LAB_TABLES = ["researchers", "compounds", "experiments", "experiment_changes", "upload_lines"]
 
@@ -42,6 +43,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -42,9 +42,9 @@ def test_pick_rules(spark, lists, frequent, legacy):
     assert sorted(r[0] for r in pk.picks(counts, pk.LEGACY).select("compound_id").collect()) == legacy
 
 
-def test_compound_list_expands_counts(spark):
+def test_compound_list_has_counts(spark):
     counts = user_compound_counts(_experiments(spark, ["3;1;3", "10;1"]))
-    assert compound_lists(counts).first()["compound_ids"] == [1, 1, 3, 3, 10]
+    assert compound_lists(counts).first()["compounds"] == [(1, 2), (3, 2), (10, 1)]
 
 
 def test_unmatched_rows_are_kept(spark):

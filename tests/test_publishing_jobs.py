@@ -5,10 +5,12 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayflow.operators.features import build_feature_table
+from assayflow.operators.versions import current_experiments
 from assayflow.plans import features, publishing, refresh, reports
-from assayflow.sources.tables import LabTables
+from assayflow.sources.tables import EXPERIMENT_CHANGES, LabTables
 
 
 def _rows(df):
@@ -25,6 +27,22 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root, scale, tmp_pa
     assert _rows(got) == _rows(want)
 
 
+def test_refresh_of_one_researcher_leaves_other_buckets_alone(spark, data_root, tmp_path):
+    t, path = LabTables(spark, f"{data_root}/sf0.001"), str(tmp_path / "features")
+    base = current_experiments(t.experiments)
+    refresh.write_bucketed(build_feature_table(t.researchers, base, t.compounds), path, 8)
+    row = base.where("user_id IS NOT NULL").orderBy("experiment_id").first()
+    change = spark.createDataFrame([(1, row["experiment_id"], "delete", None, None, None, None, row["started_at"], 1)], EXPERIMENT_CHANGES)
+    done = refresh.refresh_features(spark, path, base, change, t.researchers, t.compounds, 8)
+    assert (done.touched_users, done.rewritten_buckets) == (1, 2)
+    assert len(list((tmp_path / "features" / "version=2").glob("user_bucket=*"))) == 2
+    want = build_feature_table(t.researchers, base.where(F.col("experiment_id") != row["experiment_id"]), t.compounds)
+    assert _rows(refresh.read_bucketed(spark, path).select(*want.columns)) == _rows(want)
+    # A version without its success mark, as a killed write leaves it, is not read.
+    (tmp_path / "features" / "version=3" / "user_bucket=0").mkdir(parents=True)
+    assert refresh.read_bucketed(spark, path).count() == want.count()
+
+
 def test_scan_and_create_return_the_feature_rows(spark, data_root):
     d = f"{data_root}/sf0.001"
     want = features.feature_table(spark, d)

@@ -1,4 +1,4 @@
-"""The original ten-user sample, written as lab files, through the whole job."""
+"""A small lab, written as lab files, through the whole job."""
 
 import json
 import os
@@ -11,24 +11,26 @@ from assayflow.plans.ingest import run_etl
 from assayflow.sinks.export import json_records
 from assayflow.sources.delimited import read_lab_files, read_upload_files
 
-# Sample in the lab dialect: comma + tab between fields, users file starting with a
-# blank line, no final newline.  Names other than the first user's are made up.
-USERS = "\n" + "\n".join(
-    ["user_id,\tname,\temail,\tsignup_date"]
-    + [f"{i},\t{n},\t{n.lower()}@example.com,\t2023-{i:02d}-01" for i, n in enumerate(
-        ["Alice", "Bob", "Cara", "Dan", "Eve", "Fay", "Gus", "Hal", "Ivy", "Jon"], start=1)])
-COMPOUNDS = "\n".join([
-    "compound_id,\tcompound_name,\tcompound_structure",
-    "1,\tCompound A,\tC20H25N3O",
-    "2,\tCompound B,\tC21H30O2",
-    "3,\tCompound C,\tC17H19NO3",
-])
-EXPERIMENTS = "\n".join(
-    ["experiment_id,\tuser_id,\texperiment_compound_ids,\texperiment_run_time"]
-    + [f"{i},\t{u},\t{ids},\t{rt}" for i, (u, ids, rt) in enumerate([
-        (1, "1;2", 10), (1, "2;3", 15), (2, "1;3", 20), (3, "2;3", 25), (4, "1;2;3", 30),
-        (5, "2;3", 35), (6, "1;3", 40), (7, "2;3", 45), (8, "1;2", 50), (9, "2;3", 55),
-        (10, "1;3", 60)], start=1)])
+# All records are made up.  The dialect: comma and tab between fields, a users file that starts
+# with a blank line, no final newline.  Researcher 1 shows how the two pick rules differ.
+USERS = """
+user_id,\tname,\temail,\tsignup_date
+1,\tAlice,\talice@example.com,\t2023-01-01
+42,\tVesna Orlic,\tvesna@example.org,\t2022-11-30
+7,\tTomasz,\ttomasz@example.org,\t2024-02-29"""
+COMPOUNDS = """compound_id,\tcompound_name,\tcompound_structure
+1,\tCompound A,\tC20H25N3O
+2,\tSalve,\tC9H8O4
+10,\tBrine,\tNaCl"""
+EXPERIMENTS = """experiment_id,\tuser_id,\texperiment_compound_ids,\texperiment_run_time
+1,\t1,\t1;2,\t10
+2,\t1,\t2;10,\t15
+3,\t42,\t10;2;10,\t90
+4,\t7,\t2;1,\t4
+5,\t7,\t10,\t8"""
+# By hand: researcher 1 used 2 twice, 42 used 10 twice, and 7 used each compound once.
+PICKS = {MOST_FREQUENT: [(1, 2), (7, 1), (7, 2), (7, 10), (42, 10)],
+         LEGACY: [(1, 1), (7, 1), (7, 2), (7, 10), (42, 10)]}
 
 
 @pytest.fixture(scope="module")
@@ -41,19 +43,18 @@ def sample_dir():
     return d
 
 
-@pytest.mark.parametrize("policy,expected_user1", [(MOST_FREQUENT, [2]), (LEGACY, [1])])
-def test_sample_gives_twenty_rows(spark, sample_dir, policy, expected_user1):
+@pytest.mark.parametrize("policy", PICKS)
+def test_picks_worked_out_by_hand(spark, sample_dir, policy):
     target = f"sample_{policy}.features"
     report = run_etl(spark, read_upload_files(spark, sample_dir), target, policy=policy)
-    assert report.status == "success" and report.rows == 20 and report.changed
-    assert report.message == "ETL process completed for 20 rows"
+    assert report.status == "success" and report.rows == 5 and report.changed
+    assert report.message == f"{target} holds 5 rows"
     table = spark.table(target)
     assert [f.simpleString() for f in table.schema.fields] == [
         "user_id:bigint", "name:string", "email:string", "signup_date:timestamp_ntz",
         "experiment_count:bigint", "avg_experiment_run_time:double", "compound_id:bigint",
         "compound_name:string", "compound_structure:string"]
-    picks = sorted(r["compound_id"] for r in table.where("user_id = 1").collect())
-    assert picks == expected_user1
+    assert sorted((r["user_id"], r["compound_id"]) for r in table.collect()) == PICKS[policy]
     again = run_etl(spark, read_upload_files(spark, sample_dir), target, policy=policy)
     assert again.status == "success" and not again.changed
 
@@ -71,9 +72,9 @@ def test_published_record(spark, sample_dir):
 
 def test_files_read_as_tables(spark, sample_dir):
     tables = read_lab_files(spark, sample_dir)
-    assert tables["users"].count() == 10
+    assert tables["users"].count() == 3
     assert tables["compounds"].count() == 3
-    assert tables["user_experiments"].count() == 11
+    assert tables["user_experiments"].count() == 5
     assert tables["quarantine"].count() == 0
 
 
@@ -89,7 +90,7 @@ def test_strict_mode_refuses_unmatched_keys(spark, sample_dir, tmp_path):
     assert report.status == "failed" and "user_without_pick" in report.message
     assert not spark.catalog.tableExists(target)
     lenient = run_etl(spark, read_upload_files(spark, str(strict_dir)), target)
-    assert lenient.status == "success" and lenient.rows == 21
+    assert lenient.status == "success" and lenient.rows == 6
 
 
 def test_clean_column_names(spark):

@@ -41,10 +41,13 @@ def test_change_batches_are_idempotent_and_order_safe(spark, tmp_path):
     want = _rows(apply_changes(base, changes))
     for order in ([1, 2, 3], [3, 1, 2, 2], [2, 2, 1, 3, 1]):
         path = str(tmp_path / f"target{''.join(map(str, order))}")
-        change_apply.write_initial_target(base, path, buckets=4)
+        change_apply.write_initial_target(base, path)
+        assert _rows(change_apply.read_experiments(spark, path)) == _rows(base.drop("ingested_at"))
         for b in order:
-            change_apply.merge_changes(spark, changes.where(F.col("batch_no") == b), path, buckets=4)
+            change_apply.merge_changes(changes.where(F.col("batch_no") == b), path)
         assert _rows(change_apply.read_experiments(spark, path)) == want
+        change_apply.compact(spark, path, path + "-compact")
+        assert _rows(change_apply.read_experiments(spark, path + "-compact")) == want
     assert [r[0] for r in want] == [1, 3, 9]
 
 
@@ -78,16 +81,38 @@ def test_daily_activity_counts_late_rows(spark, tmp_path):
              (5, 10, "1", 1, ts(2), ts(10))]                                            # exactly at the limit: late
     stream = _stream_files(spark, str(tmp_path / "in"), [early, later], EXPERIMENTS)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    for q in daily_activity.start_daily_activity(stream, sink, ckpt):
-        q.awaitTermination()
+    daily_activity.start_daily_activity(stream, sink, ckpt).awaitTermination()
     got = {(r["day"].isoformat(), r["experiments"], r["late_rows"])
            for r in daily_activity.read_daily_activity(spark, sink).collect()}
     assert got == {("2024-01-01", 2, 0), ("2024-01-02", 0, 1), ("2024-01-03", 0, 1), ("2024-01-21", 1, 0)}
-    # Only 2024-01-01 has on-time records and saw records from eight days later, so it is
-    # the one day emitted as closed; 2024-01-21 is still open.
+    # Records arrived after the limits of the first three days; 2024-01-21 is still open.
     closed = {(r["day"].isoformat(), r["experiments"], r["late_rows"])
               for r in daily_activity.read_daily_activity(spark, sink, True).collect()}
-    assert closed == {("2024-01-01", 2, 0)}
+    assert closed == {("2024-01-01", 2, 0), ("2024-01-02", 0, 1), ("2024-01-03", 0, 1)}
+
+
+def test_future_start_and_repeated_batches_change_no_day(spark, tmp_path):
+    first = [(1, 10, "1", 1, ts(400), ts(0, 1)), (2, 10, "1", 1, ts(0), ts(0, 2))]  # one starts 400 days ahead
+    second = [(3, 10, "1", 1, ts(1), ts(1, 2))]
+    third = [(4, 10, "1", 1, ts(9), ts(9, 2))]
+    sink = str(tmp_path / "sink")
+    for batch_id, rows in ((0, first), (1, second), (1, second), (2, third), (2, third)):
+        daily_activity.record_batch(spark.createDataFrame(rows, EXPERIMENTS), batch_id, sink)
+    got = {(r["day"].isoformat(), r["experiments"]) for r in daily_activity.read_daily_activity(spark, sink).collect()}
+    assert got == {("2024-01-01", 1), ("2024-01-02", 1), ("2024-01-10", 1), ("2025-02-04", 1)}
+    closed = daily_activity.read_daily_activity(spark, sink, True)
+    assert {r["day"].isoformat() for r in closed.collect()} == {"2024-01-01", "2024-01-02"}
+
+
+def test_user_stats_keep_integers_exact_beside_nulls(spark, tmp_path):
+    big = 2**53 + 1
+    first = [(1, 10, "1", None, ts(0), ts(0, 1)), (1, 10, "1", 5, ts(0), ts(0, 2)), (2, 10, "1", 3, ts(0), ts(0, 1)),
+             (2, None, "1", 3, ts(0), ts(0, 0)), (3, big, "1", big, ts(0), ts(0, 1)), (3, None, "1", None, ts(0), ts(0, 0))]
+    second = [(1, 10, "1", 7, ts(0), ts(1)), (2, 20, "1", 3, ts(0), ts(1)), (2, None, "1", None, ts(0), ts(0, 5))]
+    stream = _stream_files(spark, str(tmp_path / "in"), [first, second], EXPERIMENTS)
+    out, ckpt = str(tmp_path / "stats"), str(tmp_path / "ckpt")
+    user_stats.start_user_stats(stream, out, ckpt).awaitTermination()
+    assert _rows(user_stats.read_user_stats(spark, out)) == [(10, 1, 7.0), (20, 1, 3.0), (big, 1, float(big))]
 
 
 def test_user_stats_can_become_empty(spark, tmp_path):
