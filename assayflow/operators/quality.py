@@ -113,3 +113,25 @@ def list_quality_by_month(experiments: DataFrame, compounds: DataFrame) -> DataF
         weighted(ids.isNotNull() & has_empty_token(ids)).alias("empty_token"),
         weighted(ids.isNotNull() & has_bad_token(ids)).alias("bad_token"),
         weighted(F.col("_unregistered").isNotNull()).alias("unregistered"))
+
+
+def distorted_means(experiments: DataFrame, factor: float = 100.0) -> DataFrame:
+    """``user_id, implausible_rows, published_mean, plausible_mean`` where some run time is implausible.
+
+    A run time is implausible if it is 0 or less, or more than ``factor`` times the median of
+    the researcher's positive run times.  Counting equal run times first keeps the rows of a busy
+    researcher few.
+    """
+    run_time = F.col("experiment_run_time")
+    counts = (experiments.where(F.col("user_id").isNotNull() & run_time.isNotNull())
+              .groupBy("user_id", "experiment_run_time").agg(F.count(F.lit(1)).alias("n")))
+    medians = counts.where(run_time > 0).groupBy("user_id").agg(F.percentile("experiment_run_time", 0.5, F.col("n")).alias("_median"))
+    odd = (run_time <= 0) | (run_time > factor * F.col("_median"))
+    total = run_time * F.col("n")
+    sums = counts.join(medians, "user_id", "left").groupBy("user_id").agg(
+        F.sum(F.when(odd, F.col("n")).otherwise(0)).alias("implausible_rows"), F.sum("n").alias("_n"),
+        F.sum(total).alias("_sum"), F.sum(F.when(odd, 0).otherwise(total)).alias("_plausible"))
+    left = F.col("_n") - F.col("implausible_rows")
+    return sums.where("implausible_rows > 0").select(
+        "user_id", "implausible_rows", (F.col("_sum") / F.col("_n")).alias("published_mean"),
+        F.when(left > 0, F.col("_plausible") / left).alias("plausible_mean"))

@@ -10,6 +10,7 @@ from assayflow.functions.dates import parse_signup_date
 from assayflow.functions.tokens import split_list
 from assayflow.operators import activity, cousage, quality, versions
 from assayflow.session import scratch_path
+from assayflow.operators.quality import distorted_means
 from assayflow.sources.tables import LabTables
 
 
@@ -168,3 +169,8 @@ def list_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     unregistered tokens, to follow the quality of the lab's exports."""
     t = LabTables(spark, data_dir)
     return quality.list_quality_by_month(t.experiments, t.compounds)
+
+
+def distorted_run_time_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Researchers whose mean run time includes impossible or extreme values, and the mean without them."""
+    return distorted_means(LabTables(spark, data_dir).experiments)

@@ -35,10 +35,11 @@ def write_partitioned_by_month(df: DataFrame, path: str, ts_column: str,
     """Write ``df`` under ``path`` partitioned by ``'YYYY-MM'`` of ``ts_column``.
 
     Rows with a null timestamp go to the null partition.  The folder's previous contents
-    are replaced.  Rows are not reshuffled by month: a busy month would otherwise land on
-    one writer, so each task writes its own file per month it holds.
+    are replaced.  Rows are gathered by month, so a month has few files; adaptive execution
+    splits a busy month over several writers.
     """
     (df.withColumn(partition_column, F.date_format(F.col(ts_column), "yyyy-MM"))
+     .hint("rebalance", partition_column)
      .write.mode("overwrite").partitionBy(partition_column).parquet(path))
 
 

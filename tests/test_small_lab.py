@@ -93,6 +93,28 @@ def test_strict_mode_refuses_unmatched_keys(spark, sample_dir, tmp_path):
     assert lenient.status == "success" and lenient.rows == 6
 
 
+def test_command_line_reports_each_run(sample_dir, spark, capsys):
+    from assayflow.submit import main
+    outcomes = [(main([folder, "sample_submit.features"]), json.loads(capsys.readouterr().out.splitlines()[-1]))
+                for folder in (sample_dir, sample_dir, sample_dir + "-missing")]
+    assert [code for code, _ in outcomes] == [0, 0, 1]
+    assert [(o["status"], o.get("changed")) for _, o in outcomes[:2]] == [("success", True), ("success", False)]
+    assert outcomes[2][1]["status"] == "failed" and spark.table("sample_submit.features").count() == 5
+
+
+def test_one_file_is_read_in_splits_with_its_line_numbers(spark, tmp_path):
+    lines = [f"row {i}\r" if i % 7 else "" for i in range(5000)]
+    (tmp_path / "users_big.csv").write_bytes("\n".join(lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_upload_files(spark, str(tmp_path))
+        assert [r["line"] for r in sorted(rows.collect(), key=lambda r: r["line_no"])] == lines
+        assert sorted(r["line_no"] for r in rows.collect()) == list(range(1, 5001))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_clean_column_names(spark):
     from assayflow.functions.text import clean_column_names, strip_delimiters_all
     df = spark.createDataFrame([(1, "Lee, Jr\t", 5)], "`id,` BIGINT, `\tlabel,` STRING, `n` INT")
