@@ -84,13 +84,15 @@ def test_strict_mode_refuses_unmatched_keys(spark, sample_dir, tmp_path):
     shutil.copytree(sample_dir, strict_dir)
     # A made-up researcher without experiments makes strict publishing refuse.
     with open(strict_dir / "users_sample.csv", "a") as f:
-        f.write("\n11,\tKim,\tkim@example.com,\t2023-11-01")
+        f.write("\n11,\tKim,\tkim@example.com,\t2023-11-01\nnot a record")
     target = "sample_strict.features"
     report = run_etl(spark, read_upload_files(spark, str(strict_dir)), target, strict=True)
     assert report.status == "failed" and "user_without_pick" in report.message
     assert not spark.catalog.tableExists(target)
     lenient = run_etl(spark, read_upload_files(spark, str(strict_dir)), target)
     assert lenient.status == "success" and lenient.rows == 6
+    # Two runs staged the files, and the quarantine holds the bad line once.
+    assert [r["line"] for r in spark.table("sample_strict.features_quarantine").collect()] == ["not a record"]
 
 
 def test_command_line_reports_each_run(sample_dir, spark, capsys):
