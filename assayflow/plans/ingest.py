@@ -14,6 +14,7 @@ from assayflow.operators.picks import MOST_FREQUENT
 from assayflow.session import cut_lineage, scratch_path
 from assayflow.sinks.tables import ensure_namespace, overwrite_table, publish_if_changed
 from assayflow.sources import uploads
+from assayflow.sources.delimited import read_upload_files
 from assayflow.sources.tables import LabTables
 
 STAGING_TABLES = {
@@ -96,6 +97,16 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{ns}.{QUARANTINE_TABLE}")
 
 
+def load_experiment_file(spark: SparkSession, path: str, quarantine_table: str) -> DataFrame:
+    """Typed records, with line numbers, of one experiments file of any size.
+
+    Many tasks read the file in splits.  Rejected lines replace ``quarantine_table``.
+    """
+    classified = uploads.classify(read_upload_files(spark, path))
+    overwrite_table(uploads.quarantine(classified), quarantine_table)
+    return uploads.parsed_records(classified, "user_experiments").drop("upload_id")
+
+
 def ingest_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all upload files and summarise per file kind what they yielded."""
     staged = stage_uploads(spark, _lines(spark, data_dir), new_namespace(spark, "ingest"))
