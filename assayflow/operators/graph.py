@@ -1,8 +1,8 @@
 """Graph jobs over the compound co-usage graph, as iterative DataFrame plans.
 
-Every iteration is a handful of joins and partial aggregates keyed by node id, and its
-result is checkpointed into the shared checkpoint folder so plans stay short and a lost
-executor only costs the current iteration.
+Every iteration is a handful of joins and partial aggregates keyed by node id.  Results are
+checkpointed into the shared checkpoint folder every few iterations, so plans stay short and
+a lost executor costs only the iterations since.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assayflow.session import cut_lineage
 
-
+ITERATIONS_PER_CHECKPOINT = 10
 SCORE_ROW_BYTES = 32  # an id and a double plus row overhead, as held in a broadcast
 
 
@@ -88,11 +88,11 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     With probability ``damping`` the walk moves to a neighbour chosen in proportion to
     edge weight (``edges``: undirected ``a, b, w``), otherwise it jumps to a uniformly
-    chosen node; a node without edges always jumps.  Power iteration until the L1
-    change is below ``tol``.  The transition list is partitioned by source once, so each
-    iteration shuffles only the score vector and the contributions; every iteration is
-    one checkpointed score table plus one small aggregate (L1 change and the mass
-    sitting on nodes without edges).
+    chosen node; a node without edges always jumps.  Power iteration until the scores change by
+    less than ``tol`` (L1) from one checkpoint to the next, which are ``ITERATIONS_PER_CHECKPOINT``
+    apart.  The transition list is partitioned by source once, so each iteration shuffles only
+    the score vector and the contributions.  Nodes without edges all have the same score, so
+    their share is known without a look at the data.
     """
     spark = nodes.sparkSession
     d = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
@@ -108,25 +108,25 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = info.count()
     if n == 0:
         return info.select("node", F.lit(0.0).alias("score"))
-    scores = info.select("node", "dangling", F.lit(1.0 / n).alias("score"))
-    dangling_mass = info.where("dangling").count() / n
+    scores = info.select("node", F.lit(1.0 / n).alias("score"))
+    dangling = info.where("dangling").count()
+    dangling_mass = dangling / n
     # The score vector has exactly n rows of (id, double); broadcast it when that proven
     # size fits the session's broadcast threshold, otherwise shuffle-join it.
     small = n * SCORE_ROW_BYTES <= broadcast_limit(spark)
-    for _ in range(max_iter):
-        vector = scores.select(F.col("node").alias("src"), "score")
-        flow = (links.join(F.broadcast(vector) if small else vector, "src")
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        base = (1.0 - damping + damping * dangling_mass) / n
-        scores = cut_lineage(
-            scores.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", "dangling", F.col("score").alias("_prev"),
-                    (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")))
-        stats = scores.agg(F.sum(F.abs(F.col("score") - F.col("_prev"))).alias("change"),
-                           F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("mass")).first()
-        scores = scores.drop("_prev")
-        dangling_mass = stats["mass"] or 0.0
-        if stats["change"] < tol:
+    for _ in range(0, max_iter, ITERATIONS_PER_CHECKPOINT):
+        previous = scores.withColumnRenamed("score", "_previous")
+        for _ in range(ITERATIONS_PER_CHECKPOINT):
+            vector = scores.withColumnRenamed("node", "src")
+            flow = (links.join(F.broadcast(vector) if small else vector, "src")
+                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
+            base = (1.0 - damping + damping * dangling_mass) / n
+            scores = info.join(flow, "node", "left").select(
+                "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
+            dangling_mass = dangling * base
+        scores = cut_lineage(scores)
+        change = scores.join(previous, "node").agg(F.sum(F.abs(F.col("score") - F.col("_previous")))).first()[0]
+        if change < tol:
             break
     else:
         raise RuntimeError(f"scores did not converge within {max_iter} iterations")
