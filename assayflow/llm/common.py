@@ -24,6 +24,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_with(docs: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``docs`` joined with ``keys`` on ``key``, a column that ``keys`` has as ``_key``.
+
+    Keys are structs of an id and a hash of the text, so rows without an id and different texts
+    under one id stay apart.  Of rows with the same key one stays; each map task drops its own
+    repeats before anything is shuffled.
+    """
+    return docs.withColumn("_key", key).dropDuplicates(["_key"]).join(keys, "_key", how)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it was."""
     only_ascii = F.octet_length(text) == F.char_length(text)

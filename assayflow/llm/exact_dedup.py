@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.common import ascii_lower, written
+from assayflow.llm.common import ascii_lower, rows_with, written
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -40,7 +40,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                           F.lower(F.hex("_sha")).alias("text_sha256"))
 
 
-def without_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one row of each group of equal texts; options as in ``exact_duplicates``."""
-    kept = exact_duplicates(docs, id_col, **options).where("kept").select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   normalise: Callable[[Column], Column] = ascii_lower, **options) -> DataFrame:
+    """``docs`` with one row of each group of equal texts; options as in ``exact_duplicates``.
+
+    Different texts all stay, also where they share an id or have none.
+    """
+    groups = exact_duplicates(docs, id_col, text_col, normalise=normalise, **options)
+    kept = groups.where("kept").select(F.struct(F.col(id_col).alias("id"), F.col("text_sha256").alias("text")).alias("_key"))
+    text = F.sha2(normalise(F.coalesce(F.col(text_col), F.lit(""))), 256)
+    return rows_with(docs, F.struct(F.col(id_col).alias("id"), text.alias("text")), kept).select(*docs.columns)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from assayflow.llm.common import small_batches, strings, written
 
@@ -126,19 +127,17 @@ class WordScores(dict):
         return total, letters
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col, lang_pred, score`` from its whole text.
-
-    ``score`` is the predicted language's share of the likelihood.  A text that is null or has
-    no letters is ``und`` with score 0, as is every text if no language was learned.
-    """
+def _predictions(docs: DataFrame, model: LanguageModel, text_col: str, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row with ``_lang, _score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the model's own limits
+    rows = docs.select(*dict.fromkeys([*keep, text_col]))
+    place, fields = rows.columns.index(text_col), [rows.schema[name] for name in keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, languages = WordScores(shared.value), shared.value.languages
         for batch in small_batches(batches):
             names, scores = [], []
-            for text in strings(batch.column(1)):
+            for text in strings(batch.column(place)):
                 total, letters = words.of(text)
                 if letters and languages:
                     best = int(total.argmax())
@@ -147,11 +146,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 else:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [id_col, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             [*keep, "_lang", "_score"])
+
+    return rows.mapInArrow(run, StructType([*fields, StructField("_lang", StringType()), StructField("_score", DoubleType())]))
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double")
+
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id_col, lang_pred, score`` from its whole text.
+
+    ``score`` is the predicted language's share of the likelihood.  A text that is null or has
+    no letters is ``und`` with score 0, as is every text if no language was learned.
+    """
+    return _predictions(docs, model, text_col, [id_col]).withColumnsRenamed({"_lang": "lang_pred", "_score": "score"})
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -159,8 +166,6 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` without the documents whose language cannot be told."""
-    known = identify_languages(docs, model, id_col, text_col).where(F.col("lang_pred") != UNDETERMINED)
-    known = known.select(F.col(id_col).alias("_known")).distinct()
-    return docs.join(known, F.col(id_col).eqNullSafe(F.col("_known")), "left_semi")
+    return _predictions(docs, model, text_col, docs.columns).where(F.col("_lang") != UNDETERMINED).drop("_lang", "_score")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayflow.llm.common import written
+from assayflow.llm.common import rows_with, written
 from assayflow.llm.running import totals_before
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,9 +41,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, epoch
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: Sequence[int] = (5, 2, 1), share: float = 1.5, epochs: int = 2, seed: int = 1) -> DataFrame:
-    """One row per document: ``id_col, source, size, source_size, target, taken``.
+    """One row per document: ``id_col, source, content, size, source_size, target, taken``.
 
-    ``size`` is the number of words (null text: 0) and ``taken`` the number of words that the
+    ``content`` is a hash of the text, ``size`` its number of words (null text: 0) and ``taken`` the number of words that the
     mix takes, repeats counted.  Each source is read in a random order fixed by ``seed``, again
     from the start where its target exceeds its size, and stops exactly at the whole part
     of its target; the document at that point is taken in part.  No document is taken more than
@@ -51,31 +51,37 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     form one source.
     """
     sized = written(docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
+                                F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("content"),
                                 F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0))
                                 .cast("bigint").alias("size")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs)
     known = sized.join(targets.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name")))
-    ordered = totals_before(known.drop("_name"), "_source", "size", F.xxhash64("_id", F.lit(seed)), ["_id", "size"],
-                            "_before", sized.count())
+    ordered = totals_before(known.drop("_name"), "_source", "size", F.xxhash64("_id", "content", F.lit(seed)),
+                            ["_id", "content"], "_before", sized.count())
     budget = F.floor("target")
     rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
     rest = budget - rounds * F.col("source_size")
     last = F.greatest(F.lit(0), F.least("size", rest - F.col("_before")))
-    return ordered.select(F.col("_id").alias(id_col), "source", "size", "source_size", "target",
+    return ordered.select(F.col("_id").alias(id_col), "source", "content", "size", "source_size", "target",
                           (rounds * F.col("size") + last).cast("bigint").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
     """The documents of the mix: one row for each time that a document is taken.
 
-    A document taken in part keeps its first words, joined by single spaces.
+    A document taken in part keeps its first words, joined by single spaces.  Rows that repeat
+    id, source and text are one document, taken as often as all of them together.
     """
-    taken = (mix_sources(docs, id_col, text_col, **options).where("taken > 0")
-             .select(F.col(id_col).alias("_taken_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")))
+    taken = (mix_sources(docs, id_col, text_col, source_col, **options).where("taken > 0")
+             .groupBy(F.struct(F.col(id_col).alias("id"), "source", "content").alias("_key"))
+             .agg(F.first("size").alias("_size"), F.sum("taken").alias("_taken")))
+    key = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                   F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("content"))
     left = F.col("_taken") - F.col("_round") * F.col("_size")
     words = F.filter(F.split(F.col(text_col), r"[\x20\x09-\x0D]+"), lambda word: word != "")
     cut = F.array_join(F.slice(words, F.lit(1), left.cast("int")), " ")
-    rows = (docs.join(taken, F.col(id_col).eqNullSafe(F.col("_taken_id")))
+    rows = (rows_with(docs, key, taken, "inner")
             .withColumn("_round", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1))))
     return (rows.withColumn(text_col, F.when(left < F.col("_size"), cut).otherwise(F.col(text_col)))
             .select(*docs.columns))

@@ -30,17 +30,25 @@ TOKEN_BYTES = 4
 class TokenBytes(dict):
     """Token ids of a white-space separated chunk of text, as little-endian 32-bit integers.
 
-    The vocabulary drops white space, so a text's ids are those of its chunks, one after the
-    other.  Chunks recur, which makes the lookup much cheaper than tokenising every text.
+    Where the vocabulary drops white space and case, a text's ids are those of its chunks, one
+    after the other.  Chunks recur, which makes the lookup much cheaper than tokenising every
+    text.  Texts are tokenised whole with any other vocabulary; ``PROBE`` tells the two apart.
     """
 
     LIMIT = 400_000
+    PROBE = "Some Words, in\tmixed CASE.\n\n And  more: don't (stop) at 12.5, or There. "
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.encode = Tokenizer.from_file(path).encode
+        self.by_chunk = self.chunks(self.PROBE) == self.whole(self.PROBE)
+        self.clear()
+
+    def whole(self, text: str) -> bytes:
+        ids = self.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, chunk: str) -> bytes:
         body, end = chunk[:-1], chunk[-1:]
@@ -49,13 +57,15 @@ class TokenBytes(dict):
         elif chunk.isascii() and not chunk.islower() and chunk.isalpha():
             ids = self[chunk.lower()]  # the vocabulary is lower case
         else:
-            found = self.encode(chunk, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
+            ids = self.whole(chunk)
         if len(self) < self.LIMIT and len(chunk) <= 64:
             self[chunk] = ids  # the common ones are met first
         return ids
 
     def of(self, text: str) -> bytes:
+        return self.chunks(text) if self.by_chunk else self.whole(text)
+
+    def chunks(self, text: str) -> bytes:
         for space in "\n\t\r":
             text = text.replace(space, " ")
         return b"".join(map(self.__getitem__, filter(None, text.split(" "))))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.common import small_batches, utf8, written
+from assayflow.llm.common import rows_with, small_batches, utf8, written
 from assayflow.operators.graph import connected_components
 
 BYTES = 8  # of a fingerprint
@@ -37,15 +37,20 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id_col, _print``: each document's fingerprint as a signed 64-bit integer."""
+    """``id_col, _content, _print``: a hash of each text, and its fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             prints = np.array([simhash(t, shingle_words) for t in utf8(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], [id_col, "_print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints.view(np.int64))],
+                                             [id_col, "_content", "_print"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, _print bigint")
+    return docs.select(id_col, text_col, _content(text_col)).mapInArrow(run, f"`{id_col}` {kind}, _content bigint, _print bigint")
+
+
+def _content(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
 
 def _byte(fingerprint: Column, position: int) -> Column:
@@ -73,6 +78,19 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
             .where((a < b) & (shared >= least) & (bits <= max_bits)).select("a", "b").distinct())
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """The ``fingerprints`` with ``_group``, one value for each group, and ``component_id``, its smallest id."""
+    prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    distinct = written(prints.groupBy("_print").agg(F.min(id_col).alias("_first")), "distinct")
+    edges = written(close_pairs(distinct.select("_print"), max_bits), "links")
+    ends = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
+    linked = connected_components(ends, edges).select(F.col("node").alias("_print"), F.col("component_id").alias("_group"))
+    groups = distinct.join(linked, "_print", "left").withColumn("_group", F.coalesce("_group", "_print"))
+    smallest = groups.groupBy("_group").agg(F.min("_first").alias("component_id"))
+    named = written(groups.join(smallest, "_group").select("_print", "_group", "component_id"), "groups")
+    return prints.join(named, "_print")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row per document: ``id_col, fingerprint`` (16 hex digits) and ``component_id``.
@@ -84,20 +102,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null texts count as empty; texts without words share fingerprint 0.  A null id is kept
     in the result and becomes a ``component_id`` only where no linked row has an id.
     """
-    prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = written(prints.groupBy("_print").agg(F.min(id_col).alias("_first")), "distinct")
-    edges = written(close_pairs(distinct.select("_print"), max_bits), "links")
-    ends = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
-    linked = connected_components(ends, edges).select(F.col("node").alias("_print"), F.col("component_id").alias("_group"))
-    groups = distinct.join(linked, "_print", "left").withColumn("_group", F.coalesce("_group", "_print"))
-    smallest = groups.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    named = written(groups.join(smallest, "_group").select("_print", "component_id"), "groups")
-    return (prints.join(named, "_print")
-            .select(id_col, F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id"))
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
+        id_col, F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def without_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs, id_col, **options).where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: one with the smallest id.
+
+    A group without any id keeps one document too.
+    """
+    grouped = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    kept = (grouped.where(F.col(id_col).eqNullSafe(F.col("component_id")))
+            .groupBy("_group", "component_id").agg(F.min("_content").alias("content"))
+            .select(F.struct(F.col("component_id").alias("id"), "content").alias("_key")))
+    key = F.struct(F.col(id_col).alias("id"), _content(text_col).alias("content"))
+    return rows_with(docs, key, kept).select(*docs.columns)

@@ -28,6 +28,13 @@ def test_one_row_of_each_group_stays(table):
         [(False, i) for i in (1, 3, 4, 6, 7, -3, 10, 11, 12, 13, 15, 16)] + [(True, 0)])
 
 
+def test_different_texts_stay_whatever_their_ids(table):
+    docs = table([(None, "first text"), (None, "second text"), (None, "second text"), (7, "third text"), (7, "fourth text"), (7, "FOURTH text"), (8, "third text")])
+    want = ["first text", "fourth text", "second text", "third text"]
+    assert sorted(r.text.lower() for r in without_copies(docs).collect()) == want
+    assert sorted(r.text.lower() for r in without_near_copies(docs, max_bits=0).collect()) == want
+
+
 def test_near_groups_match_comparing_all_pairs(table):
     assert simhash(b"A b\tC", 3) == plain.fingerprint("a b c")
     got = {r[0]: tuple(r)[1:] for r in near_duplicates(table(ROWS)).collect()}

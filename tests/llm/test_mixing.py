@@ -39,6 +39,16 @@ def test_documents_come_as_often_as_they_are_taken(table):
     assert mixed_documents(docs.where("false")).count() == 0
 
 
+def test_rows_without_ids_and_repeated_rows_are_taken_once_each(table):
+    docs = table([(None, f"text {i} " * 3, None, "a") for i in range(40)] + [(1, "same words here", None, "b")] * 30 + [(1, "other words", None, "b")])
+    want, got = defaultdict(int), defaultdict(int)
+    for r in mix_sources(docs).collect():
+        want[r.source] += r.taken
+    for r in mixed_documents(docs).collect():
+        got[r.source] += len(plain.words(r.text))
+    assert got == want and want["a"] > 40 * 6 and want["b"] > 30 * 3
+
+
 def test_running_totals_over_several_blocks(spark):
     df = spark.range(20_000).select("id", (F.col("id") % 7).cast("bigint").alias("n"), F.when(F.col("id") % 3 == 0, "x").otherwise("y").alias("g"))
     got = totals_before(df, "g", "n", F.xxhash64("id"), ["id"], "before", 20_000).withColumn("key", F.xxhash64("id")).collect()

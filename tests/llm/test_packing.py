@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from assayflow.llm.jobs import PACKING_VOCABULARY
-from assayflow.llm.packing import Packer, pack_documents, plan_sequences, tokenizer_path
+from assayflow.llm.packing import Packer, TokenBytes, pack_documents, plan_sequences, tokenizer_path
 from tests.llm.plain import lower_bound
 
 
@@ -108,3 +108,10 @@ def test_pieces_equal_those_of_whole_texts_and_fit(table):
 def test_empty_table(table):
     assert pack_documents(table([(1, "x")]).where("false"), tokenizer_path(PACKING_VOCABULARY)).collect() == []
     assert plan_sequences({}, 10) == []
+
+
+def test_any_vocabulary_gives_its_own_tokens():
+    text = "The cat's hat,  at 12.50\n\tand ÉTÉ (twice). "
+    for name, by_chunk in ((PACKING_VOCABULARY, True), ("byte_bpe_50k.json", False)):
+        table = TokenBytes(tokenizer_path(name))
+        assert table.by_chunk == by_chunk and table.of(text) == table.whole(text)
