@@ -4,6 +4,10 @@ Every window of words has an anchor: the smallest hash among the short word runs
 windows have equal anchors, so neighbouring windows with one anchor travel as one segment to
 the shard of that anchor, and no document has to meet the index of another shard.  Anchors that
 occur once cannot belong to a repeated window; a filter of fixed size drops them beforehand.
+
+A phrase that many documents surround with words of their own gives its anchor as many different
+segments.  The windows of such a crowded anchor are told apart by digests of their own, which
+spread over all tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from assayflow.llm.fm_index import FmIndex
 RUN = 6  # words hashed together for an anchor
 LONGEST = 48  # windows in a segment, so that a set of them fits an integer
 SHARD_WORDS = 200_000  # from which a task builds an index and starts the next
+MOST_CONTENTS = 500  # different segments of one anchor that go to one index
 MOST_FILTER_BITS = 29
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -154,6 +159,38 @@ def _first_windows(contents: list[tuple[list[bytes], int, int]], window: int) ->
     return np.add.reduceat(first, np.cumsum(windows) - windows).tolist()
 
 
+def _new_windows(contents: DataFrame, window: int) -> DataFrame:
+    """``_anchor, _digest, _new``: as bits, the windows of each content that occur nowhere earlier.
+
+    Windows meet by digest, and each map task sends one row for equal ones, so neither an anchor
+    nor a window that is everywhere fills a task.
+    """
+    kind = contents.schema["_first"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            digests, windows, offsets, rows = [], [], [], []
+            for row, content in enumerate(batch.column(1).to_pylist()):
+                words = content.split(b" ")
+                # The content itself comes along with offset -1, so that it has a row even if no window is new.
+                found = [content, *(b" ".join(words[i:i + window]) for i in range(len(words) - window + 1))]
+                windows += map(xxhash.xxh64_intdigest, found)
+                offsets += range(-1, len(found) - 1)
+                rows += [row] * len(found)
+                digests += [windows[-len(found)]] * len(found)
+            taken = batch.take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [taken.column(0), pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(np.array(windows, np.uint64).view(np.int64)),
+                 pa.array(offsets, pa.int32()), taken.column(2)], ["_anchor", "_digest", "_window", "_offset", "_first"])
+
+    place = F.struct("_first._id", (F.col("_first._start") + F.greatest("_offset", F.lit(0))).alias("_at"), "_digest", "_offset")
+    bit = F.expr("if(_place._offset < 0, 0L, shiftleft(1L, _place._offset))")
+    return (contents.select("_anchor", "_words", "_first")
+            .mapInArrow(run, f"_anchor bigint, _digest bigint, _window bigint, _offset int, _first {kind}")
+            .groupBy("_anchor", "_window", (F.col("_offset") < 0).alias("_whole")).agg(F.min(place).alias("_place"))
+            .groupBy("_anchor", F.col("_place._digest").alias("_digest")).agg(F.bit_or(bit).alias("_new")))
+
+
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """``_id, _start, _windows``: sets of windows that start earlier too, as bits from ``_start`` on."""
     kind, context = docs.schema[id_col].dataType.simpleString(), docs.sparkSession.sparkContext
@@ -163,8 +200,8 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int)
             found = Segments(Words(utf8(batch.column(0))), window)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found.anchor, found.again]).view(np.int64))], ["anchor"])
 
-    def cut(chosen, texts: bool):
-        """Segments with a chosen anchor: their words, or only a digest of them."""
+    def cut(chosen, crowded=None):
+        """Segments with a chosen anchor: a digest of their words or, if crowded anchors are given, the words."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits, table = chosen.value
@@ -177,8 +214,11 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int)
                 rows = words.row[first]
                 shared = [pa.array(found.anchor[keep].view(np.int64)), batch.column(0).take(pa.array(rows)),
                           pa.array((first - words.first[rows]).astype(np.int32))]
-                if texts:
-                    yield pa.RecordBatch.from_arrays([*shared, pa.array(contents, pa.binary())], ["_anchor", "_id", "_start", "_words"])
+                if crowded:
+                    many = np.zeros(len(keep), bool)
+                    many[_known(found.anchor[keep], *crowded.value)] = True
+                    yield pa.RecordBatch.from_arrays([*shared, pa.array(contents, pa.binary()), pa.array(many)],
+                                                     ["_anchor", "_id", "_start", "_words", "_crowded"])
                 else:
                     digests = np.array([xxhash.xxh64_intdigest(c) for c in contents], np.uint64).view(np.int64)
                     loops = [_loops(c, n, window) for c, n in zip(contents, counts.tolist())]
@@ -212,18 +252,22 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int)
     counted = docs.select(text_col).mapInArrow(count, "anchor bigint").groupBy("anchor").count()
     repeated = context.broadcast(_bit_set(counted.where("count > 1").select("anchor")))
     texts = docs.select(id_col, text_col)
-    pieces = written(texts.mapInArrow(cut(repeated, False), f"_anchor bigint, _id {kind}, _start int, _digest bigint, "
+    pieces = written(texts.mapInArrow(cut(repeated), f"_anchor bigint, _id {kind}, _start int, _digest bigint, "
                                                             "_count int, _loops boolean"), "segments")
     contents = written(pieces.groupBy("_anchor", "_digest")
                        .agg(F.min(F.struct("_id", "_start")).alias("_first"), F.max("_loops").alias("_loops")), "contents")
     # Where all segments of an anchor are copies, the first one is new and the others are not.  Only
     # anchors whose segments differ, or hold equal windows, need the index.
     differ = contents.groupBy(F.col("_anchor").alias("anchor")).agg(F.count(F.lit(1)).alias("n"), F.max("_loops").alias("loops"))
-    unclear = context.broadcast(_bit_set(differ.where("n > 1 or loops").select("anchor")))
-    new = (texts.mapInArrow(cut(unclear, True), f"_anchor bigint, _id {kind}, _start int, _words binary")
-           .groupBy("_anchor", "_words").agg(F.min(F.struct("_id", "_start")).alias("_first"))
+    differ = written(differ.where("n > 1 or loops"), "anchors")
+    unclear = context.broadcast(_bit_set(differ.select("anchor")))
+    crowded = context.broadcast(_bit_set(differ.where(F.col("n") > MOST_CONTENTS).select("anchor")))
+    unlike = written(texts.mapInArrow(cut(unclear, crowded), f"_anchor bigint, _id {kind}, _start int, _words binary, _crowded boolean")
+                     .groupBy("_anchor", "_words", "_crowded").agg(F.min(F.struct("_id", "_start")).alias("_first")), "unlike")
+    new = (unlike.where("not _crowded").drop("_crowded")
            .repartition("_anchor").sortWithinPartitions("_anchor")
-           .mapInArrow(search, "_anchor bigint, _digest bigint, _new bigint"))
+           .mapInArrow(search, "_anchor bigint, _digest bigint, _new bigint")
+           .union(_new_windows(unlike.where("_crowded"), window)))
     first = written(contents.join(new, ["_anchor", "_digest"], "left").select("_anchor", "_digest", "_first", "_new"), "first")
     everything = F.expr("shiftleft(1L, _count) - 1")
     is_first = F.col("_id").eqNullSafe(F.col("_first._id")) & (F.col("_start") == F.col("_first._start"))

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from assayflow.llm import substrings
 from assayflow.llm.fm_index import FmIndex
 from assayflow.llm.substrings import without_repeated_passages
 from tests.llm import plain
@@ -45,3 +46,25 @@ def test_whole_corpus_matches_the_plain_version(table):
 
 def test_empty_table(table):
     assert without_repeated_passages(table([(1, "x")]).where("false")).count() == 0
+
+
+def test_a_phrase_among_different_words_stays_out_of_one_index(table, monkeypatch):
+    rng = random.Random(5)
+    phrase = [f"p{i}" for i in range(24)]
+
+    def others():
+        return [f"w{rng.randrange(900)}" for _ in range(15)]
+
+    rows = [(i, " ".join([*others(), *phrase * (1 + i % 2), *others()])) for i in range(700)]
+    rows += [(i + 700, text) for i, text in corpus()[:165]]
+    build = substrings._first_windows
+
+    def bounded(contents, window):
+        assert len(contents) <= 500
+        return build(contents, window)
+
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 1)  # every index then has one anchor
+    monkeypatch.setattr(substrings, "_first_windows", bounded)
+    got = {r.doc_id: (r.n_words, r.kept_text.split(" ") if r.kept_text else []) for r in without_repeated_passages(table(rows)).collect()}
+    want = plain.repeated_words(rows)
+    assert {i for i in want if got[i] != want[i]} == set()
