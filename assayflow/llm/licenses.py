@@ -45,13 +45,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     what follows a slash in a name tells apart texts of one licence.  The table of known digests
     has one row per text given, so it is broadcast.
 
-    Null and empty texts match nothing.  Repeated rows each get their own result.
+    Null and empty texts match nothing.  Repeated rows each get their own result, as do different
+    texts under one id or none.
     """
     known = F.broadcast(known_digests(docs, licenses))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    whole = docs.select(F.col(id_col), F.md5(canonical(text)).alias("digest")).join(known, "digest", "left")
-    lines = docs.select(F.col(id_col).alias("_id"), F.explode(F.split(text, "\n")).alias("_line")).where("_line != ''")
-    notices = (lines.select("_id", F.md5(canonical(F.col("_line"))).alias("digest")).join(known, "digest")
-               .groupBy("_id").agg(F.sort_array(F.collect_set("license")).alias("notices")))
-    return (whole.join(notices, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("_key")
+    whole = docs.select(F.col(id_col), key, F.md5(canonical(text)).alias("digest")).join(known, "digest", "left")
+    lines = docs.select(key, F.explode(F.split(text, "\n")).alias("_line")).where("_line != ''")
+    notices = (lines.select("_key", F.md5(canonical(F.col("_line"))).alias("digest")).join(known, "digest")
+               .groupBy("_key").agg(F.sort_array(F.collect_set("license")).alias("notices")))
+    return (whole.join(notices, "_key", "left")
             .select(id_col, "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))

@@ -126,28 +126,28 @@ def _loops(content: bytes, count: int, window: int) -> bool:
     return len({*words[:count]}) < count and len({tuple(words[i:i + window]) for i in range(count)}) < count
 
 
-def _first_windows(contents: list[tuple[list[bytes], int, int]], window: int) -> list[int]:
-    """For each ``(words, document, start)``, the set of its windows that occur nowhere earlier.
+def _first_windows(contents: list[tuple[list[bytes], int, int, int]], window: int) -> list[int]:
+    """For each ``(words, id, hash of the text, start)``, the set of its windows that occur nowhere earlier.
 
     Builds the index over all contents and searches it for every window.
     """
     number: dict[bytes, int] = {}
     text, keys, starts = [], [], []
-    for words, doc, start in contents:
+    for words, doc, hashed, start in contents:
         starts.append(len(text))
         text += [number.setdefault(w, len(number) + 1) for w in words]
         text.append(0)
-        keys.append((doc, start))
+        keys.append((doc, hashed, start))
     text = np.array(text, np.int64)
-    lengths = np.array([len(words) for words, _, _ in contents])
+    lengths = np.array([len(words) for words, *_ in contents])
     windows = lengths - window + 1
     begin = np.repeat(np.array(starts), windows)
     offset = np.arange(len(begin)) - np.repeat(np.cumsum(windows) - windows, windows)
     place = begin + offset
     # The order of all windows by document, then by place in it.
-    docs, at = (np.repeat(np.array(k, np.int64), windows) for k in zip(*keys))
+    docs, hashes, at = (np.repeat(np.array(k, np.int64), windows) for k in zip(*keys))
     turn = np.full(len(text), np.iinfo(np.int64).max)
-    turn[place[np.lexsort((at + offset, docs))]] = np.arange(len(place))
+    turn[place[np.lexsort((at + offset, hashes, docs))]] = np.arange(len(place))
     index = FmIndex(text, window)
     low, high = index.search(np.lib.stride_tricks.sliding_window_view(text, window)[place])
     ranges, back = np.unique(low, return_inverse=True)
@@ -183,7 +183,7 @@ def _new_windows(contents: DataFrame, window: int) -> DataFrame:
                 [taken.column(0), pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(np.array(windows, np.uint64).view(np.int64)),
                  pa.array(offsets, pa.int32()), taken.column(2)], ["_anchor", "_digest", "_window", "_offset", "_first"])
 
-    place = F.struct("_first._id", (F.col("_first._start") + F.greatest("_offset", F.lit(0))).alias("_at"), "_digest", "_offset")
+    place = F.struct("_first._id", "_first._text", (F.col("_first._start") + F.greatest("_offset", F.lit(0))).alias("_at"), "_digest", "_offset")
     bit = F.expr("if(_place._offset < 0, 0L, shiftleft(1L, _place._offset))")
     return (contents.select("_anchor", "_words", "_first")
             .mapInArrow(run, f"_anchor bigint, _digest bigint, _window bigint, _offset int, _first {kind}")
@@ -192,7 +192,10 @@ def _new_windows(contents: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
-    """``_id, _start, _windows``: sets of windows that start earlier too, as bits from ``_start`` on."""
+    """``_id, _text, _start, _windows``: sets of windows that start earlier too, as bits from ``_start`` on.
+
+    ``_text`` is a hash of the text, which tells apart documents with one id or none.
+    """
     kind, context = docs.schema[id_col].dataType.simpleString(), docs.sparkSession.sparkContext
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,18 +216,18 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int)
                 contents = [words.joined(a, b) for a, b in zip(first.tolist(), (first + counts + window - 2).tolist())]
                 rows = words.row[first]
                 shared = [pa.array(found.anchor[keep].view(np.int64)), batch.column(0).take(pa.array(rows)),
-                          pa.array((first - words.first[rows]).astype(np.int32))]
+                          batch.column(2).take(pa.array(rows)), pa.array((first - words.first[rows]).astype(np.int32))]
                 if crowded:
                     many = np.zeros(len(keep), bool)
                     many[_known(found.anchor[keep], *crowded.value)] = True
                     yield pa.RecordBatch.from_arrays([*shared, pa.array(contents, pa.binary()), pa.array(many)],
-                                                     ["_anchor", "_id", "_start", "_words", "_crowded"])
+                                                     ["_anchor", "_id", "_text", "_start", "_words", "_crowded"])
                 else:
                     digests = np.array([xxhash.xxh64_intdigest(c) for c in contents], np.uint64).view(np.int64)
                     loops = [_loops(c, n, window) for c, n in zip(contents, counts.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [*shared, pa.array(digests), pa.array(counts.astype(np.int32)), pa.array(loops, pa.bool_())],
-                        ["_anchor", "_id", "_start", "_digest", "_count", "_loops"])
+                        ["_anchor", "_id", "_text", "_start", "_digest", "_count", "_loops"])
 
         return run
 
@@ -234,7 +237,7 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int)
         def found() -> pa.RecordBatch:
             lowest = -(1 << 63)
             sets = _first_windows([(r["_words"].split(b" "), lowest if r["_first"]["_id"] is None else r["_first"]["_id"],
-                                    r["_first"]["_start"]) for r in rows], window)
+                                    r["_first"]["_text"], r["_first"]["_start"]) for r in rows], window)
             digests = np.array([xxhash.xxh64_intdigest(r["_words"]) for r in rows], np.uint64).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array([r["_anchor"] for r in rows], pa.int64()), pa.array(digests),
                                                pa.array(sets, pa.int64())], ["_anchor", "_digest", "_new"])
@@ -251,28 +254,28 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: int)
 
     counted = docs.select(text_col).mapInArrow(count, "anchor bigint").groupBy("anchor").count()
     repeated = context.broadcast(_bit_set(counted.where("count > 1").select("anchor")))
-    texts = docs.select(id_col, text_col)
-    pieces = written(texts.mapInArrow(cut(repeated), f"_anchor bigint, _id {kind}, _start int, _digest bigint, "
+    texts = docs.select(id_col, text_col, F.xxhash64(text_col).alias("_text"))
+    pieces = written(texts.mapInArrow(cut(repeated), f"_anchor bigint, _id {kind}, _text bigint, _start int, _digest bigint, "
                                                             "_count int, _loops boolean"), "segments")
     contents = written(pieces.groupBy("_anchor", "_digest")
-                       .agg(F.min(F.struct("_id", "_start")).alias("_first"), F.max("_loops").alias("_loops")), "contents")
+                       .agg(F.min(F.struct("_id", "_text", "_start")).alias("_first"), F.max("_loops").alias("_loops")), "contents")
     # Where all segments of an anchor are copies, the first one is new and the others are not.  Only
     # anchors whose segments differ, or hold equal windows, need the index.
     differ = contents.groupBy(F.col("_anchor").alias("anchor")).agg(F.count(F.lit(1)).alias("n"), F.max("_loops").alias("loops"))
     differ = written(differ.where("n > 1 or loops"), "anchors")
     unclear = context.broadcast(_bit_set(differ.select("anchor")))
     crowded = context.broadcast(_bit_set(differ.where(F.col("n") > MOST_CONTENTS).select("anchor")))
-    unlike = written(texts.mapInArrow(cut(unclear, crowded), f"_anchor bigint, _id {kind}, _start int, _words binary, _crowded boolean")
-                     .groupBy("_anchor", "_words", "_crowded").agg(F.min(F.struct("_id", "_start")).alias("_first")), "unlike")
+    unlike = written(texts.mapInArrow(cut(unclear, crowded), f"_anchor bigint, _id {kind}, _text bigint, _start int, _words binary, _crowded boolean")
+                     .groupBy("_anchor", "_words", "_crowded").agg(F.min(F.struct("_id", "_text", "_start")).alias("_first")), "unlike")
     new = (unlike.where("not _crowded").drop("_crowded")
            .repartition("_anchor").sortWithinPartitions("_anchor")
            .mapInArrow(search, "_anchor bigint, _digest bigint, _new bigint")
            .union(_new_windows(unlike.where("_crowded"), window)))
     first = written(contents.join(new, ["_anchor", "_digest"], "left").select("_anchor", "_digest", "_first", "_new"), "first")
     everything = F.expr("shiftleft(1L, _count) - 1")
-    is_first = F.col("_id").eqNullSafe(F.col("_first._id")) & (F.col("_start") == F.col("_first._start"))
+    is_first = F.struct("_id", "_text", "_start") == F.col("_first")
     seen = F.when(is_first, everything.bitwiseAND(F.bitwise_not(F.coalesce("_new", everything)))).otherwise(everything)
-    return (pieces.join(first, ["_anchor", "_digest"]).select("_id", "_start", seen.alias("_windows")).where("_windows != 0"))
+    return (pieces.join(first, ["_anchor", "_digest"]).select("_id", "_text", "_start", seen.alias("_windows")).where("_windows != 0"))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
@@ -283,10 +286,11 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts as given, not on what is left of them.  Words are split at ASCII white space and
     kept as they are; ``kept_text`` joins the rest by single spaces.
 
-    Ids are integers.  Null texts have no words.  A null id comes before all others.  Rows that
-    repeat an id are taken for the same document.
+    Ids are integers.  Null texts have no words.  A null id comes before all others.  Different
+    texts under one id, or without one, are documents of their own, in the order of a hash; rows
+    equal in both are taken for the same document.
     """
-    spans = (repeated_passages(docs, id_col, text_col, window).groupBy("_id")
+    spans = (repeated_passages(docs, id_col, text_col, window).groupBy("_id", "_text")
              .agg(F.collect_list(F.struct("_start", "_windows")).alias("_spans")))
     spans = written(spans, "passages")
 
@@ -310,5 +314,6 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col), F.col(text_col))
-    return (texts.join(spans, F.col(id_col).eqNullSafe(F.col("_id")), "left").select(id_col, text_col, "_spans")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text"))
+    return (texts.join(spans, same, "left").select(id_col, text_col, "_spans")
             .mapInArrow(keep, f"`{id_col}` {kind}, n_words bigint, n_removed bigint, kept_text string"))

@@ -54,3 +54,9 @@ def test_licences_survive_changes_that_do_not_matter(table):
     assert got == {1: ("MIT", []), 2: ("MIT", []), 3: ("MIT", []), 4: (None, []), 5: (None, []), 6: (None, []), 7: (None, ["Apache-2.0"]),
                    8: (None, []), 9: (None, ["CC-BY-NC-4.0", "MIT"]), None: ("MIT", ["MIT"]), 10: (None, [])}
     assert scan_licenses(docs).count() == len(rows) + 1 and scan_licenses(docs.where("false")).count() == 0
+
+
+def test_notices_stay_with_their_text(table):
+    rows = [(i, t) for i in (None, 1) for t in ("a\nReleased under the MIT License.", "b\nLicensed under CC BY 4.0.", "c", None)]
+    got = sorted((repr(r.doc_id), r.notices) for r in scan_licenses(table(rows)).collect())
+    assert got == sorted((repr(i), n) for i in (None, 1) for n in (["MIT"], ["CC-BY-4.0"], [], []))

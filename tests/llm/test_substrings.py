@@ -68,3 +68,16 @@ def test_a_phrase_among_different_words_stays_out_of_one_index(table, monkeypatc
     got = {r.doc_id: (r.n_words, r.kept_text.split(" ") if r.kept_text else []) for r in without_repeated_passages(table(rows)).collect()}
     want = plain.repeated_words(rows)
     assert {i for i in want if got[i] != want[i]} == set()
+
+
+def test_different_texts_under_one_id_or_none_stay_apart(table):
+    def words(kind, n):
+        return " ".join(f"{kind}{i}" for i in range(n))
+
+    twice, passage = f"{words('a', 30)} {words('a', 30)}", words("p", 25)
+    rows = [(None, twice), (None, "short"), (None, words("b", 80)), (1, words("c", 40)), (2, "short too"), (2, words("d", 80)),
+            (2, f"e {words('c', 40)}"), (3, f"f {passage}"), (3, f"{passage} g"), (3, None)]
+    got = sorted((repr(r.doc_id), r.kept_text) for r in without_repeated_passages(table(rows)).collect())
+    kept = {twice: words("a", 30), f"e {words('c', 40)}": "e", None: ""}
+    both = [[(3, f"f {passage}"), (3, "g")], [(3, "f"), (3, f"{passage} g")]]  # either of the two may come first
+    assert got in [sorted((repr(i), kept.get(t, t)) for i, t in [*rows[:7], *pair, rows[9]]) for pair in both]
