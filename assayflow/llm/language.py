@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from assayflow.llm.common import small_batches, strings, written
 
@@ -128,7 +128,7 @@ class WordScores(dict):
 
 
 def _predictions(docs: DataFrame, model: LanguageModel, text_col: str, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row with ``_lang, _score``."""
+    """The columns ``keep`` of every row with ``_lang, _score`` and ``_letters``, whether it has any."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the model's own limits
     rows = docs.select(*dict.fromkeys([*keep, text_col]))
     place, fields = rows.columns.index(text_col), [rows.schema[name] for name in keep]
@@ -136,9 +136,10 @@ def _predictions(docs: DataFrame, model: LanguageModel, text_col: str, keep: lis
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, languages = WordScores(shared.value), shared.value.languages
         for batch in small_batches(batches):
-            names, scores = [], []
+            names, scores, lettered = [], [], []
             for text in strings(batch.column(place)):
                 total, letters = words.of(text)
+                lettered.append(letters)
                 if letters and languages:
                     best = int(total.argmax())
                     names.append(languages[best])
@@ -146,10 +147,11 @@ def _predictions(docs: DataFrame, model: LanguageModel, text_col: str, keep: lis
                 else:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*keep, "_lang", "_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(lettered, pa.bool_())], [*keep, "_lang", "_score", "_letters"])
 
-    return rows.mapInArrow(run, StructType([*fields, StructField("_lang", StringType()), StructField("_score", DoubleType())]))
+    found = [StructField("_lang", StringType()), StructField("_score", DoubleType()), StructField("_letters", BooleanType())]
+    return rows.mapInArrow(run, StructType([*fields, *found]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,7 +160,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     ``score`` is the predicted language's share of the likelihood.  A text that is null or has
     no letters is ``und`` with score 0, as is every text if no language was learned.
     """
-    return _predictions(docs, model, text_col, [id_col]).withColumnsRenamed({"_lang": "lang_pred", "_score": "score"})
+    return _predictions(docs, model, text_col, [id_col]).drop("_letters").withColumnsRenamed({"_lang": "lang_pred", "_score": "score"})
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -167,5 +169,8 @@ def fold(id_col: str, folds: int) -> Column:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose language cannot be told."""
-    return _predictions(docs, model, text_col, docs.columns).where(F.col("_lang") != UNDETERMINED).drop("_lang", "_score")
+    """``docs`` without the documents whose language nobody could tell: those without a letter.
+
+    The others stay even if no language was learned.
+    """
+    return _predictions(docs, model, text_col, docs.columns).where("_letters").drop("_lang", "_score", "_letters")

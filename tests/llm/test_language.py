@@ -1,6 +1,7 @@
 import pytest
 
 from assayflow.llm.language import fit_languages, identify_languages, with_known_language
+from corpus_pipeline import identify_language
 
 # Made-up sentences that only teach the test which words belong to which language.
 TAUGHT = {"en": "the house and the garden were quiet while they waited for the morning",
@@ -34,6 +35,11 @@ def test_nothing_learned_from_unlabelled_rows(table):
     assert identify_languages(table([(1, "text")]), empty).first().lang_pred == "und"
 
 
+def test_a_corpus_without_labels_keeps_its_documents(spark, table):
+    docs = table([(1, "the house"), (2, "12 ..."), (3, None), (4, "漢字")])
+    assert sorted(r.doc_id for r in identify_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     from assayflow.llm.jobs import document_languages, documents
 
