@@ -1,8 +1,11 @@
 """Texts of well-known licences and of the notices that refer to them, as published.
 
 Names are SPDX identifiers.  What follows a slash tells apart several texts of one licence.
+Long texts lie in ``license_files``, one file per licence.
 """
 
+from importlib.resources import files
+
 _AS_IS = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
@@ -70,3 +73,40 @@ hereby granted.""" + _ISC_AS_IS,
     "CC-BY-4.0/notice": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0/notice": "Licensed under CC BY-SA 4.0.",
 }
+
+_TITLES = {
+    "MIT": ("The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+LICENSES |= {f"{name}/{title}": f"{title}\n{LICENSES[name]}" for name, titles in _TITLES.items() for title in titles}
+
+_END = "END OF TERMS AND CONDITIONS"
+for _file in files(__package__).joinpath("license_files").iterdir():
+    _name, _text = _file.name.removesuffix(".txt"), _file.read_text("utf-8")
+    LICENSES[_name] = _text
+    if _END in _text:  # what follows only explains how to apply the licence, and is often left out
+        LICENSES[f"{_name}/terms"] = _text[:_text.index(_END)]
+        LICENSES[f"{_name}/terms and end"] = _text[:_text.index(_END)] + _END
+
+_NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"], "CC0-1.0": ["CC0 1.0"],
+}
+for _short, _long, _versions in (("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+                                 ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+                                 ("LGPL", "GNU Library General Public License", ("2.0",)),
+                                 ("GFDL", "GNU Free Documentation License", ("1.2", "1.3")),
+                                 ("MPL", "Mozilla Public License", ("1.1", "2.0"))):
+    for _version in _versions:
+        _NAMES[f"{_short}-{_version}"] = [f"{_long}{link}{v}" for link in (", version ", " v", " ")
+                                          for v in {_version, _version.removesuffix(".0")}]
+for _kind, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    _NAMES[f"CC-{_kind}-4.0"] = [f"CC {_kind} 4.0", f"Creative Commons {_long} 4.0 International License"]
+LICENSES |= {f"{name}/{start} under {the}{long}": f"{start} under {the}{long}."
+             for name, longs in _NAMES.items() for long in longs for the in ("", "the ", "a ")
+             for start in ("Licensed", "Released", "Distributed", "This work is licensed", "This project is licensed", "This software is licensed")}

@@ -32,7 +32,8 @@ def canonical(text: Column) -> Column:
 def known_digests(docs: DataFrame, licenses: Mapping[str, str]) -> DataFrame:
     """``digest, license`` of the given texts, made canonical the same way as the documents."""
     rows = docs.sparkSession.createDataFrame(sorted(licenses.items()), "license string, text string")
-    return rows.select(F.md5(canonical(F.col("text"))).alias("digest"), F.split_part("license", F.lit("/"), F.lit(1)).alias("license"))
+    name = F.split_part("license", F.lit("/"), F.lit(1))
+    return rows.groupBy(F.md5(canonical(F.col("text"))).alias("digest")).agg(F.min(name).alias("license"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -43,7 +44,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     licences whose notice is the whole text of one of the document's lines, in alphabetical order.
     Both are looked up by the digest of the canonical text.  ``licenses`` maps names to texts;
     what follows a slash in a name tells apart texts of one licence.  The table of known digests
-    has one row per text given, so it is broadcast.
+    has at most one row per text given, so it is broadcast.
 
     Null and empty texts match nothing.  Repeated rows each get their own result, as do different
     texts under one id or none.

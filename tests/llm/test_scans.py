@@ -1,4 +1,5 @@
 import re
+from importlib.resources import files
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,12 @@ def test_notices_stay_with_their_text(table):
     rows = [(i, t) for i in (None, 1) for t in ("a\nReleased under the MIT License.", "b\nLicensed under CC BY 4.0.", "c", None)]
     got = sorted((repr(r.doc_id), r.notices) for r in scan_licenses(table(rows)).collect())
     assert got == sorted((repr(i), n) for i in (None, 1) for n in (["MIT"], ["CC-BY-4.0"], [], []))
+
+
+def test_whole_texts_titles_and_versions(table):
+    folder = files("assayflow.llm").joinpath("license_files")
+    want = {name: folder.joinpath(f"{name}.txt").read_text("utf-8") for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0")}
+    want |= {"BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, A. Person\n" + LICENSES["BSD-3-Clause"], "ISC": "ISC License\n" + LICENSES["ISC"],
+             "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.", "MPL-1.1": "Released under the Mozilla Public License 1.1"}
+    got = scan_licenses(table(enumerate(want.values()))).collect()
+    assert {r.doc_id: r.license for r in got} == dict(enumerate(want)) and len(got) == len(want)
