@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Keep columns of ``docs`` apart from the helper columns of ``stage``, whose names begin with an underscore."""
+
+    @wraps(stage)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        aside = {name: f"kept {name}" for name in docs.columns if name.startswith("_")}
+        return stage(docs.withColumnsRenamed(aside), *args, **options).withColumnsRenamed({new: old for old, new in aside.items()})
+
+    return run
+
+
 def rows_with(docs: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """``docs`` joined with ``keys`` on ``key``, a column that ``keys`` has as ``_key``.
 

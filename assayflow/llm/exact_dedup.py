@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.common import ascii_lower, rows_with, written
+from assayflow.llm.common import ascii_lower, keeps_columns, rows_with, written
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -40,6 +40,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                           F.lower(F.hex("_sha")).alias("text_sha256"))
 
 
+@keeps_columns
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    normalise: Callable[[Column], Column] = ascii_lower, **options) -> DataFrame:
     """``docs`` with one row of each group of equal texts; options as in ``exact_duplicates``.

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayflow.llm.common import written
 from assayflow.llm.exact_dedup import exact_duplicates
 from assayflow.llm.language import fit_languages, fold, identify_languages
 from assayflow.llm.licenses import scan_licenses
+from assayflow.llm.merge_automaton import decode_documents, encode_documents
 from assayflow.llm.mixing import mix_sources
 from assayflow.llm.packing import pack_documents, tokenizer_path
+from assayflow.llm.periodic import collapse_runs
 from assayflow.llm.phrases import compare_with_next
 from assayflow.llm.secrets import count_kind, secrets_by_path, spans
 from assayflow.llm.simhash import near_duplicates
 from assayflow.llm.substrings import without_repeated_passages
 from assayflow.llm.toxicity import fit_toxicity, score_toxicity
+from assayflow.llm.vector_codes import compress_vectors
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 TOXIC_FROM = 0.7  # score from which a document counts as toxic
 
 
@@ -39,7 +46,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes into a mix of one and a half times the corpus."""
-    return mix_sources(documents(spark, data_dir))
+    return mix_sources(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", "source", "content")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +90,35 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without runs of 20 words that occurred earlier."""
     left = without_repeated_passages(documents(spark, data_dir))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and its text decoded from them, as digests."""
+    vocabulary = tokenizer_path(BYTE_VOCABULARY)
+    texts = decode_documents(encode_documents(documents(spark, data_dir), vocabulary), vocabulary)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return texts.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code, its error, and the error of all embeddings with its label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    coded, codebooks = compress_vectors(vectors, keep=("label",))
+    coded = written(coded, "codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(totals, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in each of ``docs``: the strongest one, and digests of all and of the text without them."""
+    runs = F.col("runs")
+    best = F.aggregate(runs, F.try_element_at(runs, F.lit(1)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return (collapse_runs(docs).withColumn("_best", best)
+            .select("doc_id", F.size(runs).cast("bigint").alias("n_runs"), "_best.start", "_best.length", "_best.period",
+                    F.expr("_best.length * 1000 div _best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from assayflow.llm.common import small_batches, strings, written
+from assayflow.llm.common import keeps_columns, small_batches, strings, written
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -168,9 +168,13 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose language nobody could tell: those without a letter.
+@keeps_columns
+def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` with every missing language filled in as predicted, without the documents that have none.
 
-    The others stay even if no language was learned.
+    A text that is null or without a letter has no language and goes, whatever ``lang_col`` says.  Languages
+    that are given stay.  If no language was learned, missing ones stay null.  Repeated rows are
+    treated alike; an empty table gives an empty result.
     """
-    return _predictions(docs, model, text_col, docs.columns).where("_letters").drop("_lang", "_score", "_letters")
+    told = _predictions(docs, model, text_col, docs.columns).where("_letters")
+    return told.withColumn(lang_col, F.coalesce(lang_col, F.nullif("_lang", F.lit(UNDETERMINED)))).select(*docs.columns)

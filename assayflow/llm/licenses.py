@@ -18,7 +18,8 @@ SPELLINGS = (
     ("copyright (holder|owner)s?", "copyright holder"),
     ("https?://", ""),
 )
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©]*(?:(?:copyright|\(c\)|©)(?=[^\n]*(?:\d{4}|\(c\)|©|<))[^\n]*|all rights reserved\W*)$"
+#: Its parts stay within one line, so that blank lines are not read again and again.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n\r\x{85}\x{2028}\x{2029}]*(?:(?:copyright|\(c\)|©)(?=[^\n]*(?:\d{4}|\(c\)|©|<))[^\n]*|all rights reserved[^\w\n\r\x{85}\x{2028}\x{2029}]*)$"
 
 
 def canonical(text: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayflow.llm.common import rows_with, written
+from assayflow.llm.common import keeps_columns, rows_with, written
 from assayflow.llm.running import totals_before
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,6 +66,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           (rounds * F.col("size") + last).cast("bigint").alias("taken"))
 
 
+@keeps_columns
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **options) -> DataFrame:
     """The documents of the mix: one row for each time that a document is taken.

@@ -8,11 +8,13 @@ plans on that small table, and Spark hands every piece its place.
 from __future__ import annotations
 
 import bisect
+import json
 import os
 import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,60 +29,85 @@ END_TOKEN = 1
 TOKEN_BYTES = 4
 
 
+def words_stand_alone(settings: dict) -> bool:
+    """Whether a vocabulary drops white space and case, so that a text's ids are those of its chunks."""
+    normalizer, splitter = (settings[part] or {"type": None} for part in ("normalizer", "pre_tokenizer"))
+    steps = [step["type"] for step in normalizer.get("normalizers", [normalizer])]
+    first = splitter.get("pretokenizers", [splitter])[0]
+    return ("Lowercase" in steps and {*steps} <= {"NFC", "Replace", "Lowercase"} and first["type"] == "Split"
+            and first["behavior"] == "Removed" and first["invert"] and first["pattern"].get("Regex", "").endswith(r"[^\s\p{L}\p{N}]+"))
+
+
 class TokenBytes(dict):
-    """Token ids of a white-space separated chunk of text, as little-endian 32-bit integers.
+    """Token ids of white-space separated chunks of text, as little-endian 32-bit integers.
 
     Where the vocabulary drops white space and case, a text's ids are those of its chunks, one
     after the other.  Chunks recur, which makes the lookup much cheaper than tokenising every
-    text.  Texts are tokenised whole with any other vocabulary; ``PROBE`` tells the two apart.
+    text.  Texts are tokenised whole with any other vocabulary.
     """
 
     LIMIT = 400_000
-    PROBE = "Some Words, in\tmixed CASE.\n\n And  more: don't (stop) at 12.5, or There. "
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
-        self.by_chunk = self.chunks(self.PROBE) == self.whole(self.PROBE)
-        self.clear()
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.by_chunk = tokenizer.encode, words_stand_alone(json.loads(tokenizer.to_str()))
 
     def whole(self, text: str) -> bytes:
         ids = self.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def learn(self, chunks: set[str]) -> list[str]:
+        """Tokenise the unknown ones of ``chunks`` as one text; returns what was added."""
+        new = [chunk for chunk in chunks if chunk not in self]
+        if new:
+            found = self.encode("\n".join(new), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(chunk) + 1 for chunk in new)])
+            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            ids, ends = np.array(found.ids, "<u4").tobytes(), np.searchsorted(places, starts) * TOKEN_BYTES
+            self.update(zip(new, map(ids.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))))
+        return new
+
     def __missing__(self, chunk: str) -> bytes:
-        body, end = chunk[:-1], chunk[-1:]
-        if end in (".", ",") and body.isalpha():
-            ids = self[body] + self[end]  # letters and punctuation are never merged
-        elif chunk.isascii() and not chunk.islower() and chunk.isalpha():
-            ids = self[chunk.lower()]  # the vocabulary is lower case
-        else:
-            ids = self.whole(chunk)
-        if len(self) < self.LIMIT and len(chunk) <= 64:
-            self[chunk] = ids  # the common ones are met first
-        return ids
-
-    def of(self, text: str) -> bytes:
-        return self.chunks(text) if self.by_chunk else self.whole(text)
-
-    def chunks(self, text: str) -> bytes:
-        for space in "\n\t\r":
-            text = text.replace(space, " ")
-        return b"".join(map(self.__getitem__, filter(None, text.split(" "))))
+        return self[chunk[:-1]] + self[chunk[-1]]  # a word and its punctuation are never merged
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.  The chunks met first stay known, as the common ones are among them."""
+        if not self.by_chunk:
+            return list(map(self.whole, texts))
+        split = []
+        for text in texts:
+            for space in "\n\t\r":
+                text = text.replace(space, " ")
+            split.append(list(filter(None, text.split(" "))))
+        chunks = {chunk for chunk in set().union(*split) if chunk not in self}
+        ended = {chunk for chunk in chunks if chunk[-1] in ".," and chunk[:-1].isalpha()}
+        new = self.learn({chunk[:-1] for chunk in ended} | {*".,"} | chunks - ended)
+        found = [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+        if len(self) > self.LIMIT:
+            for chunk in new:
+                del self[chunk]
+        return found
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> TokenBytes:
+    """The vocabulary's table, kept by a process from task to task."""
+    return TokenBytes(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
     """``id_col, piece, start, length, ids_crc32``: each document's ids and end token, cut at ``capacity``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = TokenBytes(tokenizer_file), struct.pack("<I", END_TOKEN)
+        table, end = token_bytes(tokenizer_file), struct.pack("<I", END_TOKEN)
         step = capacity * TOKEN_BYTES
         for batch in small_batches(batches):
             rows, pieces = [], []
-            for row, text in enumerate(strings(batch.column(1))):
-                ids = table.of(text) + end
+            for row, ids in enumerate(table.of(strings(batch.column(1)))):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
                     rows.append(row)

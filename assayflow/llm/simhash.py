@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.llm.common import rows_with, small_batches, utf8, written
+from assayflow.llm.common import keeps_columns, rows_with, small_batches, utf8, written
 from assayflow.operators.graph import connected_components
 
 BYTES = 8  # of a fingerprint
@@ -106,6 +106,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         id_col, F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@keeps_columns
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: one with the smallest id.

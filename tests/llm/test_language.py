@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from assayflow.llm.language import fit_languages, identify_languages, with_known_language
 from corpus_pipeline import identify_language
@@ -30,6 +31,12 @@ def test_only_documents_without_letters_are_rejected(model, table):
     assert with_known_language(docs.where("false"), model).count() == 0
 
 
+def test_missing_languages_are_filled_in(model, table):
+    docs = table([(1, "the garden"), (2, "der garten"), (3, "le jardin"), (4, "le jardin", "oc")]).withColumn("_lang", F.lit("own"))
+    assert {(r.doc_id, r.lang, r["_lang"]) for r in with_known_language(docs, model).collect()} == {
+        (1, "en", "own"), (2, "de", "own"), (3, "fr", "own"), (4, "oc", "own")}
+
+
 def test_nothing_learned_from_unlabelled_rows(table):
     empty = fit_languages(table([(1, "text", None)]))
     assert identify_languages(table([(1, "text")]), empty).first().lang_pred == "und"

@@ -114,4 +114,4 @@ def test_any_vocabulary_gives_its_own_tokens():
     text = "The cat's hat,  at 12.50\n\tand ÉTÉ (twice). "
     for name, by_chunk in ((PACKING_VOCABULARY, True), ("byte_bpe_50k.json", False)):
         table = TokenBytes(tokenizer_path(name))
-        assert table.by_chunk == by_chunk and table.of(text) == table.whole(text)
+        assert table.by_chunk == by_chunk and table.of([text, "", text]) == [table.whole(text), b"", table.whole(text)]

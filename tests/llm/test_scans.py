@@ -1,4 +1,5 @@
 import re
+import time
 from importlib.resources import files
 
 from pyspark.sql import functions as F
@@ -70,3 +71,10 @@ def test_whole_texts_titles_and_versions(table):
              "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.", "MPL-1.1": "Released under the Mozilla Public License 1.1"}
     got = scan_licenses(table(enumerate(want.values()))).collect()
     assert {r.doc_id: r.license for r in got} == dict(enumerate(want)) and len(got) == len(want)
+
+
+def test_blank_lines_take_no_time(table):
+    started = time.monotonic()
+    blank = ["\n" * 100_000, "\r" * 100_000, " \n" * 50_000, "\r\n" * 50_000 + "Copyright 2020 A. Person"]
+    assert all(r.license is None for r in scan_licenses(table(enumerate(blank))).collect())
+    assert time.monotonic() - started < 20
