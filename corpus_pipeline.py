@@ -20,7 +20,7 @@ VOCABULARY = "word_bpe_49k.json"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a single letter."""
+    """Fill in missing languages; drop documents that have none, as they have not a single letter."""
     return with_known_language(docs, fit_languages(docs))
 
 
