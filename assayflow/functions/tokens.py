@@ -51,6 +51,11 @@ def distinct_compound_ids(c: Column | str, sep: str = LIST_SEPARATOR) -> Column:
     return F.array_sort(F.array_distinct(valid_compound_ids(c, sep)))
 
 
+def named_compound_ids(c: Column | str, sep: str = LIST_SEPARATOR) -> Column:
+    """The list's set of valid ids, with a null if some are too long for BIGINT: no compound has those."""
+    return F.array_distinct(F.transform(F.filter(trimmed_tokens(c, sep), is_valid_token), lambda t: t.try_cast("bigint")))
+
+
 def has_empty_token(c: Column | str, sep: str = LIST_SEPARATOR) -> Column:
     return F.exists(trimmed_tokens(c, sep), lambda t: t == F.lit(""))
 

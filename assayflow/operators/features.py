@@ -72,10 +72,14 @@ def unpicked_catalog(chosen: DataFrame, compounds: DataFrame) -> DataFrame:
 def build_feature_table(researchers: DataFrame, experiments: DataFrame, compounds: DataFrame,
                         policy: str = MOST_FREQUENT) -> DataFrame:
     """Feature table from researchers, experiments and compounds (see module doc)."""
-    stats = experiment_stats(experiments)
-    chosen = picks(user_compound_counts(experiments), policy)
     people = researchers.select(
         "user_id", "name", "email", parse_signup_date(F.col("signup_date")).alias("signup_date"))
+    return assemble_features(people, experiment_stats(experiments),
+                             picks(user_compound_counts(experiments), policy), compounds)
+
+
+def assemble_features(people: DataFrame, stats: DataFrame, chosen: DataFrame, compounds: DataFrame) -> DataFrame:
+    """Feature table from researcher rows, each researcher's statistics and picks, and the catalog."""
     users = user_activity(people, stats)
     catalog = compounds.select(*COMPOUND_COLUMNS)
     picked = chosen.join(catalog, "compound_id", "left")

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayflow.functions.tokens import (distinct_compound_ids, has_bad_token, has_empty_token,
-                                        split_list, token_as_id)
+from assayflow.functions.tokens import has_bad_token, has_empty_token, named_compound_ids, split_list, token_as_id
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -53,7 +52,7 @@ def orphan_experiments(experiments: DataFrame, researchers: DataFrame, compounds
              .groupBy("experiment_id", "experiment_compound_ids").agg(F.count(F.lit(1)).alias("_w")))
     unknown_compound = (
         lists.select("experiment_id", "experiment_compound_ids", "_w",
-                     F.explode(distinct_compound_ids(ids)).alias("compound_id"))
+                     F.explode(named_compound_ids(ids)).alias("compound_id"))
         .join(compounds.select("compound_id"), "compound_id", "left_anti")
         .select("experiment_id", "experiment_compound_ids", "_w").distinct()
         .groupBy("experiment_id").agg(F.sum("_w").alias("rows"))
@@ -98,7 +97,7 @@ def list_quality_by_month(experiments: DataFrame, compounds: DataFrame) -> DataF
              .agg(F.count(F.lit(1)).alias("_w")))
     unregistered = (lists.where(ids.isNotNull())
                     .select("month", "experiment_compound_ids",
-                            F.explode(distinct_compound_ids(ids)).alias("compound_id"))
+                            F.explode(named_compound_ids(ids)).alias("compound_id"))
                     .join(compounds.select("compound_id"), "compound_id", "left_anti")
                     .select("month", "experiment_compound_ids", F.lit(True).alias("_unregistered"))
                     .distinct())

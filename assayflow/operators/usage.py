@@ -10,23 +10,34 @@ see at most one row per distinct compound a user touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions.tokens import explode_valid_ids
 
 
+def run_time_sums(experiments: DataFrame, user: str = "user_id", run_time: str = "experiment_run_time") -> DataFrame:
+    """``user_id, experiment_count, minutes, timed``: rows, their total run time and how many have one.
+
+    The total is a whole number of any size, so figures of several deliveries can be added.
+    """
+    return (experiments.where(F.col(user).isNotNull()).groupBy(user)
+            .agg(F.count(F.lit(1)).alias("experiment_count"), F.sum(F.col(run_time).cast("decimal(20,0)")).alias("minutes"),
+                 F.count(run_time).alias("timed")))
+
+
+def mean_run_time() -> Column:
+    """The mean from ``minutes`` and ``timed``, rounded once, so that it does not depend on the order of rows."""
+    return F.try_divide(F.col("minutes").cast("double"), F.col("timed")).alias("avg_experiment_run_time")
+
+
 def experiment_stats(experiments: DataFrame, user: str = "user_id",
                      run_time: str = "experiment_run_time") -> DataFrame:
     """``user_id, experiment_count, avg_experiment_run_time`` over rows with a user.
 
     Every row counts, repeated and corrected ones too; the mean skips null run times.
     """
-    return (experiments
-            .where(F.col(user).isNotNull())
-            .groupBy(user)
-            .agg(F.count(F.lit(1)).alias("experiment_count"),
-                 F.avg(run_time).alias("avg_experiment_run_time")))
+    return run_time_sums(experiments, user, run_time).select(user, "experiment_count", mean_run_time())
 
 
 def experiment_counts(experiments: DataFrame, user: str = "user_id") -> DataFrame:

@@ -66,7 +66,7 @@ def new_namespace(spark: SparkSession, label: str) -> str:
 @dataclass(frozen=True)
 class StagedUploads:
     prefix: str
-    summary: DataFrame
+    summary: DataFrame | None = None
 
     def table(self, kind: str) -> str:
         return f"{self.prefix}{STAGING_TABLES[kind]}"
@@ -76,6 +76,18 @@ class StagedUploads:
         return f"{self.prefix}{QUARANTINE_TABLE}"
 
 
+def staged_features(spark: SparkSession, staged: StagedUploads, policy: str = MOST_FREQUENT) -> DataFrame:
+    """The feature table over everything in the staging tables."""
+    people, catalog, runs = (spark.table(staged.table(kind)).drop("upload_id", "line_no") for kind in STAGING_TABLES)
+    return build_feature_table(people, runs, catalog, policy)
+
+
+def staged_beside(target: str) -> str:
+    """How the names of the staging tables and the quarantine of ``target`` begin."""
+    namespace, _, name = target.rpartition(".")
+    return f"{namespace or 'default'}.{name}_"
+
+
 def stage_uploads(spark: SparkSession, lines: DataFrame, namespace: str, prefix: str = "") -> StagedUploads:
     """Parse all upload lines once and write three typed staging tables and the
     quarantine into ``namespace`` (each replaced, so a rerun holds every line once).
@@ -138,11 +150,9 @@ def run_etl(spark: SparkSession, lines: DataFrame, target: str, strict: bool = F
     try:
         staged = stage_uploads(spark, lines, namespace, f"{target.split('.')[-1]}_")
         step("staged")
-        people = spark.table(staged.table("users")).drop("upload_id", "line_no")
-        catalog = spark.table(staged.table("compounds")).drop("upload_id", "line_no")
-        runs = spark.table(staged.table("user_experiments")).drop("upload_id", "line_no")
-        features = build_feature_table(people, runs, catalog, policy)
+        features = staged_features(spark, staged, policy)
         if strict:
+            runs = spark.table(staged.table("user_experiments"))
             failing = [r["check"] for r in feature_key_checks(runs, features).where(F.col("rows") > 0).collect()]
             if failing:
                 raise ValueError(f"strict mode: key checks failed: {', '.join(failing)}")

@@ -10,8 +10,8 @@ user).  A refresh:
 3. recomputes the never-picked compound rows from the catalog and everyone's picks;
 4. writes the touched buckets and bucket -1 as a new version.
 
-A reader takes the newest complete version of each bucket.  Untouched buckets are neither read
-back nor written again, and a refresh that stops part-way leaves the table as it was.
+A reader takes the newest complete version of each bucket.  Of untouched buckets only two columns are read
+back, for the picked compounds, and nothing is written; a refresh that stops part-way leaves the table as it was.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from assayflow.functions.dates import parse_signup_date
 from assayflow.functions.text import normalize_email
 from assayflow.operators.features import build_feature_table
 from assayflow.operators.graph import connected_components
-from assayflow.plans.ingest import new_namespace
+from assayflow.plans.ingest import STAGING_TABLES, StagedUploads, new_namespace, staged_beside, staged_features
 from assayflow.session import cut_lineage
 from assayflow.sinks.tables import overwrite_table, publish_if_changed
 from assayflow.sources import uploads
@@ -82,8 +82,8 @@ def erase_researchers(requesters: DataFrame, namespace: str) -> DataFrame:
     Their rows in ``researchers`` go; ``experiments`` and ``experiment_changes`` stay, without the
     id; ``features`` is built again from what is left.  Returns ``table_name, rows_before,
     rows_after, requester_rows``.  Tables without a requester are not written, so a run after
-    a stop does the rest and a further one changes nothing.  The replaced tables' files hold the
-    erased data until the warehouse's clean-up removes them.
+    a stop does the rest and a further one changes nothing.  The catalog removes the files of replaced
+    tables, so nothing of the requesters stays in the namespace.
     """
     spark = requesters.sparkSession
     asked = cut_lineage(requesters.select("user_id", F.lit(True).alias("asked"))
@@ -108,3 +108,20 @@ def erase_researchers(requesters: DataFrame, namespace: str) -> DataFrame:
     return spark.createDataFrame(
         [(name, rows, counts(name)[0], asked_rows) for name, (rows, asked_rows) in before.items()],
         "table_name STRING, rows_before BIGINT, rows_after BIGINT, requester_rows BIGINT")
+
+
+def withdraw_uploads(withdrawn: DataFrame, target: str) -> DataFrame:
+    """Take back what the files in ``withdrawn.upload_id`` delivered to ``target``, and return it corrected.
+
+    Their records leave the staging tables beside the target and their rejected lines the quarantine; copies
+    that other files delivered stay.  The published table is then built from what is left.  Files
+    that were never loaded, or are withdrawn again, change nothing.
+    """
+    spark, staged = withdrawn.sparkSession, StagedUploads(staged_beside(target))
+    files = cut_lineage(withdrawn.select("upload_id").distinct())
+    for name in [*map(staged.table, STAGING_TABLES), staged.quarantine]:
+        stored = spark.table(name)
+        if not stored.join(files, "upload_id", "left_semi").isEmpty():
+            overwrite_table(stored.join(files, "upload_id", "left_anti").select(*stored.columns), name)
+    publish_if_changed(spark, staged_features(spark, staged), target)
+    return spark.table(target)
