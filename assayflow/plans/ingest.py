@@ -16,6 +16,7 @@ from assayflow.sinks.tables import ensure_namespace, overwrite_table, publish_if
 from assayflow.sources import uploads
 from assayflow.sources.delimited import read_upload_files
 from assayflow.sources.tables import LabTables
+from assayflow.sources.unknown import load_unknown_files
 
 STAGING_TABLES = {
     "users": "staging_researchers",
@@ -119,6 +120,11 @@ def load_experiment_file(spark: SparkSession, path: str, quarantine_table: str)
     return uploads.parsed_records(classified, "user_experiments").drop("upload_id")
 
 
+def load_unknown_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every upload as a file of unknown columns; return the type found for each column."""
+    return load_unknown_files(_lines(spark, data_dir), new_namespace(spark, "unknown"))
+
+
 def ingest_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all upload files and summarise per file kind what they yielded."""
     staged = stage_uploads(spark, _lines(spark, data_dir), new_namespace(spark, "ingest"))

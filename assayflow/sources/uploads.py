@@ -43,11 +43,11 @@ def file_kind(file_name: Column) -> Column:
     return F.regexp_extract(segment, r"^(.*)_", 1)
 
 
-def _text(line: Column) -> Column:
+def line_text(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _is_blank(text: Column) -> Column:
+def is_blank(text: Column) -> Column:
     return F.trim(text) == F.lit("")
 
 
@@ -57,9 +57,9 @@ def _clean_field(c: Column) -> Column:
 
 def headers(lines: DataFrame) -> DataFrame:
     """``upload_id, header_line_no, header_text``: first non-blank line of each file."""
-    text = _text(F.col("line"))
+    text = line_text(F.col("line"))
     first = F.min(F.struct(F.col("line_no"), text.alias("text")))
-    return (lines.where(~_is_blank(text))
+    return (lines.where(~is_blank(text))
             .groupBy("upload_id").agg(first.alias("_h"))
             .select("upload_id", F.col("_h.line_no").alias("header_line_no"),
                     F.col("_h.text").alias("header_text")))
@@ -98,10 +98,10 @@ def classify(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     hdr = hdr.select("upload_id", "header_line_no", names.alias("hnames"))
     # Commas are not separators, so deleting them from the whole line before splitting on
     # tab gives the same fields as cleaning each field; the split is computed once here.
-    text = _text(F.col("line"))
+    text = line_text(F.col("line"))
     lines_split = src.select(
         "upload_id", "file_name", "line_no", "line", "kind",
-        _is_blank(text).alias("_blank"),
+        is_blank(text).alias("_blank"),
         F.split(F.translate(text, ",", ""), "\t", -1).alias("_fields"))
     joined = lines_split.join(hdr, "upload_id", "left")
 
