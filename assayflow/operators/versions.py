@@ -7,7 +7,7 @@ redelivered copies collapse inside each map task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BODY = ["user_id", "experiment_compound_ids", "experiment_run_time", "started_at"]
@@ -26,6 +26,19 @@ def current_experiments(experiments: DataFrame) -> DataFrame:
                     F.col("_v.ingested_at").alias("ingested_at")))
 
 
+def experiment_history(experiments: DataFrame) -> DataFrame:
+    """Each experiment's versions with the time span in which they were current: ``valid_from`` to ``valid_to``.
+
+    A delivery with unchanged values starts no new span; the last span is open.  Deliveries of one moment count
+    as the one that ``current_experiments`` would choose.
+    """
+    by_time = Window.partitionBy("experiment_id").orderBy("valid_from")
+    versions = (experiments.groupBy("experiment_id", F.col("ingested_at").alias("valid_from")).agg(F.max(F.struct(*BODY)).alias("_v"))
+                .withColumn("_before", F.lag("_v").over(by_time)))
+    return (versions.where(~F.col("_v").eqNullSafe(F.col("_before")))
+            .select("experiment_id", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), "_v.*"))
+
+
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Per experiment, the change that wins: last by changed_at, then change_id.
 

@@ -10,6 +10,7 @@ from assayflow.functions.dates import parse_signup_date
 from assayflow.functions.tokens import split_list
 from assayflow.operators import activity, cousage, quality, versions
 from assayflow.session import scratch_path
+from assayflow.operators.formulas import molar_masses
 from assayflow.operators.quality import distorted_means
 from assayflow.sources.tables import LabTables
 
@@ -39,6 +40,16 @@ def compound_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.token_audit(t.experiments, t.compounds)
 
 
+def experiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each experiment with the time span in which it was current."""
+    return versions.experiment_history(LabTables(spark, data_dir).experiments)
+
+
+def compound_molar_masses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered compound's composition and molar mass."""
+    return molar_masses(LabTables(spark, data_dir).compounds)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.late_arrivals(LabTables(spark, data_dir).experiments)
 

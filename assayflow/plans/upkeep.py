@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assayflow.functions.dates import parse_signup_date
 from assayflow.functions.text import normalize_email
@@ -125,3 +129,32 @@ def withdraw_uploads(withdrawn: DataFrame, target: str) -> DataFrame:
             overwrite_table(stored.join(files, "upload_id", "left_anti").select(*stored.columns), name)
     publish_if_changed(spark, staged_features(spark, staged), target)
     return spark.table(target)
+
+
+def personal_records(requesters: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``user_id, source, record``: every row of ``tables`` with a ``user_id`` in ``requesters``, as a JSON object.
+
+    ``source`` is the table's name.  Records have all columns; nulls are written out and timestamps are whole
+    milliseconds since 1970.  Several tables may share a name up to a slash.
+    """
+    asked = requesters.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+
+    def records(source: str, rows: DataFrame) -> DataFrame:
+        columns = [F.unix_millis(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in rows.schema]
+        record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+        return rows.join(asked, "user_id", "left_semi").select("user_id", F.lit(source.split("/")[0]).alias("source"), record.alias("record"))
+
+    return reduce(DataFrame.unionByName, [records(source, rows) for source, rows in tables.items()])
+
+
+def stored_about(requesters: DataFrame, lab: LabTables, folder: str) -> DataFrame:
+    """Everything stored about ``requesters`` in the lab's tables and upload files.
+
+    Also written to ``folder``, each requester's records in a folder ``user_id=<id>`` of their own.
+    """
+    classified = uploads.classify(lab.upload_lines, ["users", "user_experiments"])
+    found = personal_records(requesters, {
+        **{name: getattr(lab, name) for name in ("researchers", "experiments", "experiment_changes")},
+        **{f"upload_lines/{kind}": uploads.parsed_records(classified, kind) for kind in ("users", "user_experiments")}})
+    found.hint("rebalance", "user_id").write.partitionBy("user_id").json(folder)
+    return lab.spark.read.schema(found.schema).json(folder).select(*found.columns)
