@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.tokens import explode_valid_ids
 
+LOW_BITS = 20
+
 
 def run_time_sums(experiments: DataFrame, user: str = "user_id", run_time: str = "experiment_run_time") -> DataFrame:
     """``user_id, experiment_count, minutes, timed``: rows, their total run time and how many have one.
 
-    The total is a whole number of any size, so figures of several deliveries can be added.
+    The total is a whole number of any size, so figures of several deliveries can be added.  Upper and lower
+    bits are summed apart: both sums stay within 64 bits, which is faster than adding decimals.
     """
+    minutes = F.col(run_time).cast("bigint")
+    upper, lower = F.sum(F.shiftright(minutes, LOW_BITS)), F.sum(minutes.bitwiseAND((1 << LOW_BITS) - 1))
     return (experiments.where(F.col(user).isNotNull()).groupBy(user)
-            .agg(F.count(F.lit(1)).alias("experiment_count"), F.sum(F.col(run_time).cast("decimal(20,0)")).alias("minutes"),
+            .agg(F.count(F.lit(1)).alias("experiment_count"),
+                 (upper.cast("decimal(20,0)") * F.lit(1 << LOW_BITS) + lower).cast("decimal(38,0)").alias("minutes"),
                  F.count(run_time).alias("timed")))
 
 
