@@ -11,7 +11,7 @@ from assayflow.llm.common import written
 from assayflow.llm.exact_dedup import exact_duplicates
 from assayflow.llm.language import fit_languages, fold, identify_languages
 from assayflow.llm.licenses import scan_licenses
-from assayflow.llm.merge_automaton import decode_documents, encode_documents
+from assayflow.llm.merge_automaton import encode_documents
 from assayflow.llm.mixing import mix_sources
 from assayflow.llm.packing import pack_documents, tokenizer_path
 from assayflow.llm.periodic import collapse_runs
@@ -95,7 +95,7 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and its text decoded from them, as digests."""
     vocabulary = tokenizer_path(BYTE_VOCABULARY)
-    texts = decode_documents(encode_documents(documents(spark, data_dir), vocabulary), vocabulary)
+    texts = encode_documents(documents(spark, data_dir), vocabulary, decoded_col="decoded")
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return texts.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

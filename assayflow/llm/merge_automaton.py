@@ -217,22 +217,27 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                     decoded_col: str | None = None) -> DataFrame:
     """``id_col, ids``: the token ids of each whole text.
 
+    With ``decoded_col`` that column has the text decoded from the ids, as ``decode_documents`` gives it.
     Null and empty texts have no ids.  Every row gets a row, repeated ones too; an empty table gives an
     empty result.  The vocabulary must be a plain byte-level one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = codec(tokenizer_file).encode
+        known = codec(tokenizer_file)
         for batch in small_batches(batches):
-            found = [encode(text) for text in strings(batch.column(1))]
+            found = [known.encode(text) for text in strings(batch.column(1))]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
+            texts = [pa.array([known.decode(np.frombuffer(one, "<i4").tolist()) for one in found], pa.string())] if decoded_col else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, *texts], schema.names)
 
     schema = StructType([docs.schema[id_col], StructField("ids", ArrayType(IntegerType()))])
+    if decoded_col:
+        schema = schema.add(decoded_col, StringType())
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 

@@ -67,6 +67,8 @@ def test_ids_and_texts_equal_the_library_s(table):
     want = [(r.doc_id, library.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()]
     assert sorted(map(repr, want)) == sorted(repr((r.doc_id, r.ids)) for r in got)
     assert all(r.decoded == library.decode(r.ids, skip_special_tokens=False) for r in got)
+    both = encode_documents(docs, path, decoded_col="decoded").collect()
+    assert sorted(map(repr, both)) == sorted(map(repr, got))
     assert encode_documents(docs.where("false"), path).count() == 0
 
 
