@@ -4,13 +4,16 @@ A record is on time when it arrives before its start day closed plus seven days
 of day + 8).  Each micro-batch appends its distinct on-time and late records to the sink and
 notes the latest arrival so far.  A day is final once a record has arrived at or after its
 limit, so the days whose limit that clock has passed are emitted.  The clock follows
-arrival times alone: a start date far in the future changes no other day.
+arrival times alone: a start date far in the future changes no other day.  On-time records are
+stored by month, so a batch reads back only the months of the days that it makes final.
 
 Reading counts distinct records, so a batch appended again after a stop counts once.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,7 @@ from assayflow.functions.dates import utc_date
 from assayflow.streaming.storage import query_partitions, read_or_empty
 
 LATE_AFTER_DAYS = 7
-ON_TIME_SCHEMA = "day DATE, experiment_id BIGINT"
+ON_TIME_SCHEMA = "day DATE, experiment_id BIGINT, month DATE"
 CLOSED_SCHEMA = "batch_id BIGINT, day DATE, experiments BIGINT"
 CLOCK_SCHEMA = "batch_id BIGINT, arrived DATE"
 LATE_SCHEMA = ("day DATE, experiment_id BIGINT, user_id BIGINT, experiment_compound_ids STRING, "
@@ -35,7 +38,9 @@ def record_batch(records: DataFrame, batch_id: int, sink: str) -> None:
         rows.unpersist()
         return
     late = F.datediff("arrived", "day") > LATE_AFTER_DAYS
-    rows.where(~late).select("day", "experiment_id").distinct().write.mode("append").parquet(f"{sink}/on_time")
+    (rows.where(~late).select("day", "experiment_id").distinct()
+     .withColumn("month", F.trunc("day", "month").cast("date")).hint("rebalance", "month")
+     .write.mode("append").partitionBy("month").parquet(f"{sink}/on_time"))
     late_rows = rows.where(late).select("day", *[c for c in records.columns if c in LATE_SCHEMA]).distinct()
     late_rows.write.mode("append").parquet(f"{sink}/late")
     earlier = F.col("batch_id") < batch_id
@@ -46,11 +51,17 @@ def record_batch(records: DataFrame, batch_id: int, sink: str) -> None:
     def limit_passed(at) -> F.Column:
         return F.datediff(F.lit(at), F.col("day")) > LATE_AFTER_DAYS
 
-    on_time = read_or_empty(spark, f"{sink}/on_time", ON_TIME_SCHEMA).where(limit_passed(now))
-    final = on_time if before is None else on_time.where(~limit_passed(before))
+    on_time = read_or_empty(spark, f"{sink}/on_time", ON_TIME_SCHEMA)
+    final = on_time.where(limit_passed(now))
+    if before is not None:
+        open_since = before - timedelta(days=LATE_AFTER_DAYS)
+        final = final.where(~limit_passed(before) & (F.col("month") >= F.lit(open_since.replace(day=1))))
     final = final.groupBy("day").agg(F.count_distinct("experiment_id").alias("experiments"))
     emitted = read_or_empty(spark, f"{sink}/closed", CLOSED_SCHEMA).where(earlier)
-    only_late = (late_rows.select("day").distinct().join(on_time, "day", "left_anti").join(emitted, "day", "left_anti")
+    # Days never emitted: those that this batch makes final, and those with nothing but late records.
+    new_days = [r["day"] for r in late_rows.select("day").distinct().join(emitted, "day", "left_anti").collect()]
+    their_months = F.col("month").isin(sorted({day.replace(day=1) for day in new_days}))
+    only_late = (spark.createDataFrame([(day,) for day in new_days], "day DATE").join(on_time.where(their_months), "day", "left_anti")
                  .select("day", F.lit(0).cast("bigint").alias("experiments")))
     (final.unionByName(only_late).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "day", "experiments")
      .write.mode("append").parquet(f"{sink}/closed"))

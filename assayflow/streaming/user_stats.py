@@ -7,9 +7,9 @@ researcher.  Two stages:
 1. ``applyInPandasWithState`` keyed by experiment_id keeps each experiment's current
    version in the state store (checkpointed, partitioned by key) and emits signed
    deltas: minus the old version's contribution, plus the new one's.
-2. ``foreachBatch`` folds the deltas into the per-researcher table (one row per
-   researcher, so small next to the records) and writes it as the snapshot of that
-   batch into a small ring of slots; replaying a batch rewrites the same slot.
+2. ``foreachBatch`` adds the deltas to the stored totals of each researcher.  It reads and
+   writes only the buckets of researchers that the batch touches; replaying a batch
+   changes nothing.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from assayflow.streaming.storage import latest_version, query_partitions, write_version
+from assayflow.streaming.figures import add_figures, read_figures
+from assayflow.streaming.storage import query_partitions
 
 VERSION_FIELDS = ["ingested_at", "user_id", "experiment_compound_ids", "experiment_run_time", "started_at"]
 INTEGERS = {"user_id", "experiment_run_time"}
 STATE_SCHEMA = ("ingested_at TIMESTAMP, user_id BIGINT, experiment_compound_ids STRING, "
                 "experiment_run_time BIGINT, started_at TIMESTAMP")
-DELTA_SCHEMA = "user_id BIGINT, d_count BIGINT, d_sum BIGINT, d_n BIGINT"
-STATS_SCHEMA = "user_id BIGINT, experiment_count BIGINT, run_time_sum BIGINT, run_time_n BIGINT"
+RESEARCHER = "user_id BIGINT"
+TOTALS = "experiment_count BIGINT, run_time_sum BIGINT, run_time_n BIGINT"
 
 
 def _order_key(row: tuple):
@@ -65,7 +66,7 @@ def _latest_version(key, batches, state):
     if best[1] is not None:
         out.append((best[1], 1, best[3] or 0, 1 if best[3] is not None else 0))
     if out:
-        yield pd.DataFrame(out, columns=["user_id", "d_count", "d_sum", "d_n"])
+        yield pd.DataFrame(out, columns=["user_id", "experiment_count", "run_time_sum", "run_time_n"])
 
 
 def experiment_deltas(records: DataFrame) -> DataFrame:
@@ -76,47 +77,33 @@ def experiment_deltas(records: DataFrame) -> DataFrame:
     fields = [F.col(c).cast("string").alias(c) if c in INTEGERS else F.col(c) for c in VERSION_FIELDS]
     return (records.select("experiment_id", *fields)
             .groupBy("experiment_id")
-            .applyInPandasWithState(_latest_version, DELTA_SCHEMA, STATE_SCHEMA, "append",
+            .applyInPandasWithState(_latest_version, f"{RESEARCHER}, {TOTALS}", STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 
 
-def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, stats_path: str) -> None:
-    """Add one batch of deltas to the previous per-researcher table and write it."""
-    agg = deltas.groupBy("user_id").agg(F.sum("d_count").alias("dc"), F.sum("d_sum").alias("ds"),
-                                        F.sum("d_n").alias("dn"))
-    prev = latest_version(spark, stats_path, STATS_SCHEMA, before=batch_id)
-    if prev is None:
-        prev = spark.createDataFrame([], STATS_SCHEMA)
-    z = F.lit(0)
-    new = (prev.join(agg, "user_id", "full")
-           .select("user_id",
-                   (F.coalesce("experiment_count", z) + F.coalesce("dc", z)).alias("experiment_count"),
-                   (F.coalesce("run_time_sum", z) + F.coalesce("ds", z)).alias("run_time_sum"),
-                   (F.coalesce("run_time_n", z) + F.coalesce("dn", z)).alias("run_time_n"))
-           .where(F.col("experiment_count") > 0))
-    # A marker row (no researcher) keeps even an empty snapshot visible in its slot.
-    marker = spark.createDataFrame([(None, 0, 0, 0)], STATS_SCHEMA)
-    write_version(new.unionByName(marker), stats_path, batch_id)
+def fold_deltas(deltas: DataFrame, batch_id: int, stats_path: str, buckets: int) -> None:
+    """Add one batch of deltas to the stored totals."""
+    changed = deltas.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in deltas.columns if c != "user_id"]).persist()
+    add_figures(changed, stats_path, RESEARCHER, TOTALS, batch_id, buckets)
+    changed.unpersist()
 
 
 def start_user_stats(records: DataFrame, stats_path: str, checkpoint: str,
-                     trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, partitions: int | None = None, buckets: int = 16) -> StreamingQuery:
     """Start the query; ``trigger`` is passed to ``writeStream.trigger`` (default:
     process what is available now, then stop); ``partitions`` sets the state partitions
-    on first start (default: the cluster's parallelism)."""
+    on first start (default: the cluster's parallelism).  ``buckets`` divides the stored
+    totals; it stays the same over restarts, and large tables need more."""
     spark = records.sparkSession
     deltas = experiment_deltas(records)
     writer = (deltas.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: fold_deltas(df.sparkSession, df, batch_id, stats_path)))
+              .foreachBatch(lambda df, batch_id: fold_deltas(df, batch_id, stats_path, buckets)))
     with query_partitions(spark, partitions):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_user_stats(spark: SparkSession, stats_path: str) -> DataFrame:
     """The current per-researcher table: count and mean run time."""
-    latest = latest_version(spark, stats_path, STATS_SCHEMA)
-    if latest is None:
-        latest = spark.createDataFrame([], STATS_SCHEMA)
-    return latest.where(F.col("user_id").isNotNull()).select("user_id", "experiment_count",
-                         F.when(F.col("run_time_n") > 0, F.col("run_time_sum") / F.col("run_time_n"))
-                         .alias("avg_experiment_run_time"))
+    totals = read_figures(spark, stats_path, RESEARCHER, TOTALS).where(F.col("experiment_count") > 0)
+    mean = F.when(F.col("run_time_n") > 0, F.col("run_time_sum") / F.col("run_time_n"))
+    return totals.select("user_id", "experiment_count", mean.alias("avg_experiment_run_time"))

@@ -122,3 +122,29 @@ def test_user_stats_can_become_empty(spark, tmp_path):
     out, ckpt = str(tmp_path / "stats"), str(tmp_path / "ckpt")
     user_stats.start_user_stats(stream, out, ckpt).awaitTermination()
     assert _rows(user_stats.read_user_stats(spark, out)) == []
+
+
+def test_batch_reads_only_the_months_it_closes(spark, tmp_path):
+    sink = tmp_path / "sink"
+    for batch_id, day in enumerate((0, 40, 50)):
+        daily_activity.record_batch(spark.createDataFrame([(day, 10, "1", 1, ts(day), ts(day, 1))], EXPERIMENTS), batch_id, str(sink))
+    # Spoilt on purpose: reading a month that was closed before would now fail.
+    for file in (sink / "on_time" / "month=2024-01-01").glob("*.parquet"):
+        file.write_bytes(b"spoilt for this test")
+        file.with_name(f".{file.name}.crc").unlink()
+    late = [(60, 10, "1", 1, ts(60), ts(60, 1)), (61, 10, "1", 1, ts(0), ts(60, 2)), (62, 10, "1", 1, ts(41), ts(60, 2))]
+    daily_activity.record_batch(spark.createDataFrame(late, EXPERIMENTS), 3, str(sink))
+    closed = daily_activity.read_daily_activity(spark, str(sink), True).collect()
+    assert {(r["day"].isoformat(), r["experiments"], r["late_rows"]) for r in closed} == {
+        ("2024-01-01", 1, 1), ("2024-02-10", 1, 0), ("2024-02-11", 0, 1), ("2024-02-20", 1, 0)}
+
+
+def test_user_totals_of_other_researchers_stay_untouched(spark, tmp_path):
+    schema = f"{user_stats.RESEARCHER}, {user_stats.TOTALS}"
+    user_stats.fold_deltas(spark.createDataFrame([(u, 1, u, 1) for u in range(50)], schema), 0, str(tmp_path), 8)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    for _ in range(2):  # the second time as after a stop
+        user_stats.fold_deltas(spark.createDataFrame([(7, 1, 5, 1), (7, -1, -7, -1)], schema), 1, str(tmp_path), 8)
+    after = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert before.items() <= after.items() and len({p.parent for p in after.keys() - before.keys()}) == 1
+    assert _rows(user_stats.read_user_stats(spark, str(tmp_path))) == [(u, 1, float(u) if u != 7 else 5.0) for u in range(50)]
