@@ -6,10 +6,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.llm.common import small_batches, strings, written
+from assayflow.streaming.storage import read_or_empty
 
 #: Names the rules below; a change to a rule needs a new version.
 RULES_VERSION = "2027-01"
@@ -21,6 +22,7 @@ RULES = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24, ("",)),
 )
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"
+LEDGER = f"blob binary, rules string, findings {FINDINGS}"
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
@@ -43,7 +45,7 @@ def scan_blobs(blobs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array([RULES_VERSION] * len(found), pa.string()), pa.array(found, kind)],
                 ["blob", "rules", "findings"])
 
-    return blobs.select("blob", "text").mapInArrow(run, f"blob binary, rules string, findings {FINDINGS}")
+    return blobs.select("blob", "text").mapInArrow(run, LEDGER)
 
 
 def _address(text: Column) -> Column:
@@ -65,6 +67,18 @@ def update_ledger(versions: DataFrame, ledger: DataFrame | None = None, text_col
     return scan_blobs(blobs.distinct())
 
 
+def stored_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger kept under ``path``, empty at first; entries that two runs added at once count once."""
+    return read_or_empty(spark, path, LEDGER).dropDuplicates(["blob", "rules"])
+
+
+def extend_ledger(versions: DataFrame, path: str, text_col: str = "text") -> DataFrame:
+    """Scan the contents that the ledger under ``path`` lacks, append their entries and return the whole ledger."""
+    spark = versions.sparkSession
+    update_ledger(versions, stored_ledger(spark, path), text_col).write.mode("append").parquet(path)
+    return stored_ledger(spark, path)
+
+
 def secrets_by_path(versions: DataFrame, ledger: DataFrame | None = None, path_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per version: ``path_col, findings``, joined back from the ledger.

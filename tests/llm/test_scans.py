@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from assayflow.llm import secrets
 from assayflow.llm.license_texts import LICENSES
 from assayflow.llm.licenses import scan_licenses
-from assayflow.llm.secrets import find_secrets, secrets_by_path, spans, update_ledger
+from assayflow.llm.secrets import extend_ledger, find_secrets, secrets_by_path, spans, update_ledger
 
 # Made-up credentials for the tests.
 KEY, HEX = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
@@ -78,3 +78,14 @@ def test_blank_lines_take_no_time(table):
     blank = ["\n" * 100_000, "\r" * 100_000, " \n" * 50_000, "\r\n" * 50_000 + "Copyright 2020 A. Person"]
     assert all(r.license is None for r in scan_licenses(table(enumerate(blank))).collect())
     assert time.monotonic() - started < 20
+
+
+def test_stored_ledger_grows_by_new_contents_only(table, tmp_path):
+    docs, path = table(SECRETS), str(tmp_path / "ledger")
+    assert extend_ledger(docs.where("doc_id < 5"), path).count() == 3
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    ledger = extend_ledger(docs, path)
+    assert ledger.count() == 8 == extend_ledger(docs, path).count()
+    assert before.items() <= {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}.items()
+    update_ledger(docs).write.mode("append").parquet(path)  # as if another run had scanned the same contents
+    assert sorted(map(repr, secrets_by_path(docs, extend_ledger(docs, path)).collect())) == sorted(map(repr, secrets_by_path(docs).collect()))
