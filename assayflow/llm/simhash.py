@@ -64,6 +64,9 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     therefore has one posting for each choice of that many positions with the bytes found
     there; pairs that meet in a posting list are tallied over all eight positions, pairs below the
     guaranteed count are dropped, and the rest are verified bit by bit.
+
+    The postings are many times larger than the fingerprints, which Spark's size estimate does not
+    see; the join is therefore told to shuffle them, as a broadcast would gather them in the driver.
     """
     least = BYTES - max_bits
     masks = [sum(0xFF << 8 * p for p in chosen) for chosen in combinations(range(BYTES), least)]
@@ -74,7 +77,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     shared = sum(((_byte(a, p) == _byte(b, p)).cast("int") for p in range(BYTES)), F.lit(0))
     bits = F.bit_count(a.bitwiseXOR(b))
-    return (left.join(right, ["_positions", "_bytes"])
+    return (left.join(right.hint("merge"), ["_positions", "_bytes"])
             .where((a < b) & (shared >= least) & (bits <= max_bits)).select("a", "b").distinct())
 
 

@@ -57,6 +57,14 @@ def test_every_link_within_the_distance_is_found(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2}
 
 
+def test_postings_are_never_gathered_in_the_driver(spark, capsys):
+    from assayflow.llm.simhash import close_pairs
+
+    close_pairs(spark.range(1000).withColumnRenamed("id", "_print"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_extra_columns_and_empty_tables(table):
     docs = table(ROWS).withColumns({"kept": F.lit(1), "fingerprint": F.lit("x"), "group_size": F.lit(0)})
     for stage in (without_copies, without_near_copies):
