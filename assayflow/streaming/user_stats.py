@@ -4,9 +4,10 @@ Records arrive in ingestion order; a redelivered copy counts once and a later ve
 of an experiment replaces the earlier one, even when it moves the experiment to another
 researcher.  Two stages:
 
-1. ``applyInPandasWithState`` keyed by experiment_id keeps each experiment's current
-   version in the state store (checkpointed, partitioned by key) and emits signed
-   deltas: minus the old version's contribution, plus the new one's.
+1. A streaming aggregation by experiment_id keeps the delivered versions of each experiment
+   in the state store (checkpointed, partitioned by key), each with the time of its micro-batch.
+   The greatest version without this batch and with it give signed deltas: minus the old
+   version's contribution, plus the new one's.
 2. ``foreachBatch`` adds the deltas to the stored totals of each researcher.  It reads and
    writes only the buckets of researchers that the batch touches; replaying a batch
    changes nothing.
@@ -14,71 +15,43 @@ researcher.  Two stages:
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from assayflow.streaming.figures import add_figures, read_figures
 from assayflow.streaming.storage import query_partitions
 
 VERSION_FIELDS = ["ingested_at", "user_id", "experiment_compound_ids", "experiment_run_time", "started_at"]
-INTEGERS = {"user_id", "experiment_run_time"}
-STATE_SCHEMA = ("ingested_at TIMESTAMP, user_id BIGINT, experiment_compound_ids STRING, "
-                "experiment_run_time BIGINT, started_at TIMESTAMP")
 RESEARCHER = "user_id BIGINT"
 TOTALS = "experiment_count BIGINT, run_time_sum BIGINT, run_time_n BIGINT"
 
 
-def _order_key(row: tuple):
-    # Greatest version wins: by ingested_at, then the body; nulls sort lowest.
-    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)), v if v is not None else 0)
-                 for v in row)
-
-
-def _clean(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def _latest_version(key, batches, state):
-    best = tuple(state.get) if state.exists else None
-    old = best
-    for pdf in batches:
-        for row in pdf[VERSION_FIELDS].itertuples(index=False, name=None):
-            row = tuple(int(v) if c in INTEGERS and v is not None else v
-                        for c, v in zip(VERSION_FIELDS, map(_clean, row)))
-            if best is None or _order_key(row) > _order_key(best):
-                best = row
-    if best is None or best == old:
-        return
-    state.update(best)
-    out = []
-    if old is not None and old[1] is not None:
-        out.append((old[1], -1, -(old[3] or 0), -1 if old[3] is not None else 0))
-    if best[1] is not None:
-        out.append((best[1], 1, best[3] or 0, 1 if best[3] is not None else 0))
-    if out:
-        yield pd.DataFrame(out, columns=["user_id", "experiment_count", "run_time_sum", "run_time_n"])
+def _contribution(version: Column, sign: int) -> Column:
+    """What ``version`` adds to its researcher's totals, or takes from them."""
+    run_time = version["experiment_run_time"]
+    return F.struct(version["user_id"].alias("user_id"), F.lit(sign).cast("bigint").alias("experiment_count"),
+                    (sign * F.coalesce(run_time, F.lit(0))).cast("bigint").alias("run_time_sum"),
+                    (sign * run_time.isNotNull().cast("bigint")).alias("run_time_n"))
 
 
 def experiment_deltas(records: DataFrame) -> DataFrame:
-    """Signed per-researcher deltas from a stream of experiment records.
+    """Signed per-researcher deltas from a stream of experiment records, for the output mode "update".
 
-    Nullable integers travel as text: pandas would turn them into floats, which lose digits.
+    The greatest version wins: by ingested_at, then the body; nulls sort lowest.  A copy that comes
+    again within a micro-batch is kept once.  The time of a micro-batch is part of the checkpoint, so a
+    repeated batch gives the same deltas.
     """
-    fields = [F.col(c).cast("string").alias(c) if c in INTEGERS else F.col(c) for c in VERSION_FIELDS]
-    return (records.select("experiment_id", *fields)
-            .groupBy("experiment_id")
-            .applyInPandasWithState(_latest_version, f"{RESEARCHER}, {TOTALS}", STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    batch = F.current_timestamp()
+    versions = (records.select("experiment_id", F.struct(*VERSION_FIELDS, batch.alias("delivered")).alias("version"))
+                .groupBy("experiment_id").agg(F.collect_set("version").alias("versions")))
+    best = (versions.withColumn("batch", batch)
+            .select(F.array_max("versions").alias("new"),
+                    F.array_max(F.filter("versions", lambda v: v["delivered"] != F.col("batch"))).alias("old")))
+    new, old = _contribution(F.col("new"), 1), _contribution(F.col("old"), -1)
+    same = F.col("old").isNotNull() & F.col("old.user_id").eqNullSafe(F.col("new.user_id")) & (
+        F.col("old.experiment_run_time").eqNullSafe(F.col("new.experiment_run_time")))
+    return best.where(~same).select(F.explode(F.array(new, old)).alias("delta")).where("delta.user_id IS NOT NULL").select("delta.*")
 
 
 def fold_deltas(deltas: DataFrame, batch_id: int, stats_path: str, buckets: int) -> None:
@@ -96,7 +69,7 @@ def start_user_stats(records: DataFrame, stats_path: str, checkpoint: str,
     totals; it stays the same over restarts, and large tables need more."""
     spark = records.sparkSession
     deltas = experiment_deltas(records)
-    writer = (deltas.writeStream.option("checkpointLocation", checkpoint)
+    writer = (deltas.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: fold_deltas(df, batch_id, stats_path, buckets)))
     with query_partitions(spark, partitions):
         return writer.trigger(**(trigger or {"availableNow": True})).start()

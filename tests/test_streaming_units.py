@@ -115,6 +115,17 @@ def test_user_stats_keep_integers_exact_beside_nulls(spark, tmp_path):
     assert _rows(user_stats.read_user_stats(spark, out)) == [(10, 1, 7.0), (20, 1, 3.0), (big, 1, float(big))]
 
 
+def test_user_stats_take_the_greatest_version_in_any_order(spark, tmp_path, capsys):
+    new, old, body = (1, 20, "1", 30, ts(0), ts(5)), (1, 10, "1", 10, ts(0), ts(1)), (1, 20, "1", 31, ts(0), ts(5))
+    batches = [[old, new, old], [old], [new, (2, 10, "1", 4, ts(0), ts(1))], [body, new], [new]]
+    stream = _stream_files(spark, str(tmp_path / "in"), batches, EXPERIMENTS)
+    user_stats.experiment_deltas(stream).explain()
+    assert "Pandas" not in capsys.readouterr().out  # a Python call for each experiment is far too slow
+    out = str(tmp_path / "stats")
+    user_stats.start_user_stats(stream, out, str(tmp_path / "ckpt")).awaitTermination()
+    assert _rows(user_stats.read_user_stats(spark, out)) == [(10, 1, 4.0), (20, 1, 31.0)]
+
+
 def test_user_stats_can_become_empty(spark, tmp_path):
     first = [(1, 10, "1", 10, ts(0), ts(0, 1))]
     second = [(1, None, "1", 10, ts(0), ts(1))]   # correction removes the researcher
