@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayflow.session import cut_lineage
 
 ITERATIONS_PER_CHECKPOINT = 10
-SCORE_ROW_BYTES = 32  # an id and a double plus row overhead, as held in a broadcast
+SCORE_ROW_BYTES = 40  # an id and two doubles plus row overhead, as held in a broadcast
 
 
 def broadcast_limit(spark) -> int:
@@ -88,48 +88,54 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     With probability ``damping`` the walk moves to a neighbour chosen in proportion to
     edge weight (``edges``: undirected ``a, b, w``), otherwise it jumps to a uniformly
-    chosen node; a node without edges always jumps.  Power iteration until the scores change by
-    less than ``tol`` (L1) from one checkpoint to the next, which are ``ITERATIONS_PER_CHECKPOINT``
-    apart.  The transition list is partitioned by source once, so each iteration shuffles only
-    the score vector and the contributions.  Nodes without edges all have the same score, so
-    their share is known without a look at the data.
+    chosen node; a node without edges always jumps.  Up to a common factor, a node's score is therefore
+    one plus ``damping`` times what flows in from its neighbours.
+
+    As edges go both ways, the walk's eigenvalues are real and at most ``damping`` in size, so
+    Chebyshev's iteration applies: each step also uses the scores before the last, and needs fewer
+    steps than repeating the walk.  It starts from scores in proportion to edge weight and ends when a
+    step changes the scores by less than ``tol`` (L1) of their sum, looked at every
+    ``ITERATIONS_PER_CHECKPOINT`` steps.  The transition list is partitioned by source once, so each step
+    shuffles only the scores and the contributions, and sorts neither.
     """
     spark = nodes.sparkSession
+    edges = cut_lineage(edges.select("a", "b", "w"))
     d = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
          .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")))
     out_w = d.groupBy("src").agg(F.sum("w").alias("_wsum"))
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    links = cut_lineage(d.join(out_w, "src")
-                        .select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p"))
-                        .repartition(parts, "src")).persist(StorageLevel.MEMORY_AND_DISK)
-    flags = out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out_edge"))
-    info = cut_lineage(nodes.select("node").distinct().join(flags, "node", "left")
-                       .select("node", F.col("_has_out_edge").isNull().alias("dangling")))
-    n = info.count()
+    info = cut_lineage(nodes.select("node").distinct().join(out_w.withColumnRenamed("src", "node"), "node", "left"))
+    n, linked, weight = info.agg(F.count(F.lit(1)), F.count("_wsum"), F.sum("_wsum")).first()
     if n == 0:
         return info.select("node", F.lit(0.0).alias("score"))
-    scores = info.select("node", F.lit(1.0 / n).alias("score"))
-    dangling = info.where("dangling").count()
-    dangling_mass = dangling / n
-    # The score vector has exactly n rows of (id, double); broadcast it when that proven
-    # size fits the session's broadcast threshold, otherwise shuffle-join it.
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    # A row without ``p`` hands a node's own scores on, so each step reads the scores once.
+    own = info.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("p"))
+    links = cut_lineage(d.join(info.withColumnRenamed("node", "src"), "src")
+                        .select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p")).unionByName(own)
+                        .repartition(parts, "src")).persist(StorageLevel.MEMORY_AND_DISK)
+    share = F.lit(damping / (1.0 - damping) * linked / (weight or 1)) * F.coalesce("_wsum", F.lit(0))
+    scores = info.select("node", (F.lit(1.0) + share).alias("score"), F.lit(0.0).alias("before"))
+    # The score vector has exactly n rows; broadcast it when that proven size fits the session's
+    # broadcast threshold, otherwise each partition looks it up in a hash table of its part.
     small = n * SCORE_ROW_BYTES <= broadcast_limit(spark)
-    for _ in range(0, max_iter, ITERATIONS_PER_CHECKPOINT):
-        previous = scores.withColumnRenamed("score", "_previous")
-        for _ in range(ITERATIONS_PER_CHECKPOINT):
+    pull = 1.0
+    for first in range(0, max_iter, ITERATIONS_PER_CHECKPOINT):
+        for step in range(first, first + ITERATIONS_PER_CHECKPOINT):
+            if step:
+                pull = 1.0 / (1.0 - damping ** 2 * (pull / 4 if step > 1 else 0.5))
             vector = scores.withColumnRenamed("node", "src")
-            flow = (links.join(F.broadcast(vector) if small else vector, "src")
-                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-            base = (1.0 - damping + damping * dangling_mass) / n
-            scores = info.join(flow, "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-            dangling_mass = dangling * base
+            kept = F.col("p").isNull()
+            flow = (links.join(F.broadcast(vector) if small else vector.hint("shuffle_hash"), "src").groupBy(F.col("dst").alias("node"))
+                    .agg(F.sum(F.col("score") * F.col("p")).alias("_in"), F.sum(F.when(kept, F.col("score"))).alias("_score"),
+                         F.sum(F.when(kept, F.col("before"))).alias("_before")))
+            walked = F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+            scores = flow.select("node", (F.lit(pull) * (walked - F.col("_before")) + F.col("_before")).alias("score"),
+                                 F.col("_score").alias("before"))
         scores = cut_lineage(scores)
-        change = scores.join(previous, "node").agg(F.sum(F.abs(F.col("score") - F.col("_previous")))).first()[0]
-        if change < tol:
+        change, total = scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
+        if change < tol * total:
             break
     else:
         raise RuntimeError(f"scores did not converge within {max_iter} iterations")
-    total = scores.agg(F.sum("score")).first()[0]
     links.unpersist()
     return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))

@@ -1,8 +1,10 @@
-"""Connected components on hand-built graphs that need many rounds to converge."""
+"""Connected components and walk scores on hand-built graphs that need many rounds to converge."""
 
 import random
 
-from assayflow.operators.graph import connected_components
+import pytest
+
+from assayflow.operators.graph import connected_components, weighted_pagerank
 
 
 def _union_find(nodes, edges):
@@ -35,3 +37,14 @@ def test_long_chain_hub_and_isolated_nodes(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node BIGINT"),
                                spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == _union_find(nodes, edges)
+
+
+def test_scores_of_a_star_need_few_steps(spark):
+    # The walk swings between the middle and its leaves, so repeating it settles slowly.
+    leaves, weights = range(1, 6), [1, 2, 3, 4, 5]
+    nodes = spark.createDataFrame([(n,) for n in range(7)], "node BIGINT")  # node 6 has no edges
+    edges = spark.createDataFrame([(0, n, w) for n, w in zip(leaves, weights)], "a BIGINT, b BIGINT, w BIGINT")
+    got = dict(weighted_pagerank(nodes, edges, 0.85, max_iter=60).collect())
+    middle = (1 + 0.85 * 5) / (1 - 0.85 ** 2)
+    want = [middle, *[1 + 0.85 * middle * w / 15 for w in weights], 1]
+    assert [got[n] for n in range(7)] == pytest.approx([x / sum(want) for x in want], rel=1e-8)
